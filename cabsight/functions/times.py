@@ -12,16 +12,18 @@ TRIP_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 def parse_trip_time(c: Column, pattern: str = TRIP_TIME_PATTERN) -> Column:
     """Parse ``M/d/yyyy H:mm`` into a zone-less timestamp; other text gives NULL.
 
-    The pattern's five groups are month, day, year, hour and minute. An
-    impossible date or time (February 30, hour 24) also gives NULL, never an
-    error, so one bad row cannot stop a job.
+    One pattern match validates the text and one split yields month, day,
+    year, hour and minute. An impossible date or time (February 30, hour 24)
+    also gives NULL, never an error, so one bad row cannot stop a job.
     """
+    parts = F.split(c, "[/ :]", 5)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
+        return F.try_element_at(parts, F.lit(i + 1)).try_cast("int")
 
     return F.when(
         c.rlike(pattern),
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(0), part(1), part(3), part(4), F.lit(0)),
     )
 
 

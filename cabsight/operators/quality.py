@@ -38,9 +38,15 @@ def drop_incomplete(df: DataFrame, required: list[str] = REQUIRED_FIELDS) -> Dat
 
 
 def with_trip_times(df: DataFrame, pattern: str = TRIP_TIME_PATTERN) -> DataFrame:
-    """Add ``pickup_ts`` and ``dropoff_ts`` parsed from the date-time text."""
-    return (df.withColumn("pickup_ts", parse_trip_time(F.col("pickup_datetime"), pattern))
-              .withColumn("dropoff_ts", parse_trip_time(F.col("dropoff_datetime"), pattern)))
+    """Add ``pickup_ts`` and ``dropoff_ts`` parsed from the date-time text.
+
+    The two times are produced by a one-row generator. Filters on them (the
+    duration rules) then stay above it instead of being inlined, so each text
+    is parsed once per row, not once per rule that reads it.
+    """
+    times = F.struct(parse_trip_time(F.col("pickup_datetime"), pattern).alias("pickup_ts"),
+                     parse_trip_time(F.col("dropoff_datetime"), pattern).alias("dropoff_ts"))
+    return df.select("*", F.inline(F.array(times)))
 
 
 def with_duration(df: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def with_tip_pct(df: DataFrame) -> DataFrame:
 
 
 def derive_measures(df: DataFrame, pattern: str = TRIP_TIME_PATTERN) -> DataFrame:
-    """Times, duration and tip percentage of complete trips, in one projection."""
+    """Times, duration and tip percentage of complete trips."""
     return with_tip_pct(with_duration(with_trip_times(df, pattern)))
 
 

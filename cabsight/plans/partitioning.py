@@ -1,0 +1,31 @@
+"""Parallelism for inputs that arrive in too few splits.
+
+A small table written as one Parquet row group is read by a single task,
+which leaves the per-row work (text parsing, rules) on one core. Such an input
+is spread over the session's parallelism by a hash of each row, which is
+deterministic (a retried task sends every row to the same place) and needs no
+sort, unlike round-robin. Large inputs already
+arrive in many splits and pass through untouched, so this never adds a
+shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def spread_small_input(df: DataFrame, key_columns: list[str] | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
+    """``df`` hash-repartitioned when it has fewer splits than cores.
+
+    ``key_columns`` are hashed (default: every column). Pass columns the
+    query reads anyway, so that column pruning still reaches the scan.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    keys = [c for c in (key_columns or df.columns) if c in df.columns] or df.columns
+    return df.repartition(target, F.xxhash64(*[F.col(c) for c in keys]))
