@@ -22,7 +22,7 @@ INFINITY_PATTERN = r"(?i)^[+-]?inf(?:inity)?$"
 
 
 def _plain(text: Column) -> Column:
-    return F.regexp_replace(text, "_", "")
+    return F.replace(text, F.lit("_"), F.lit(""))
 
 
 def strict_int(c: Column) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cabsight.operators import analytics, dedup, ingest, messages, quality, reports
 from cabsight.operators.zones import conform_zones, fits_broadcast
 from cabsight.plans import jobs
+from cabsight.plans.partitioning import spread_small_input
 from cabsight.plans.trips import TripSets, trip_sets
-from cabsight.schemas import POSITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from cabsight.schemas import POSITION_COLUMNS, REQUIRED_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
 from cabsight.session import fresh_dir
 from cabsight.sources import tables
 
@@ -79,7 +80,7 @@ def anomaly_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    archive = tables.read_trip_archive(spark, tables_dir)
+    archive = spread_small_input(tables.read_trip_archive(spark, tables_dir), REQUIRED_FIELDS)
     zones = tables.read_zone_table(spark, tables_dir)
     rows = quality.flag_anomalies(quality.derive_measures(archive)).withColumn("complete", quality.is_complete())
     # How many zone rows each id has: the join multiplies a trip by these.
@@ -217,7 +218,8 @@ def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFram
 # --------------------------------------------------------------- messages ---
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.parse_messages(messages.decode_envelope(tables.read_trip_messages(spark, tables_dir)))
+    raw = spread_small_input(tables.read_trip_messages(spark, tables_dir), POS)
+    return messages.parse_messages(messages.decode_envelope(raw))
 
 
 def message_sets(spark: SparkSession, tables_dir: str) -> TripSets:
@@ -285,7 +287,7 @@ def anomaly_labels_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return messages.message_fates(tables.read_trip_messages(spark, tables_dir))
+    return messages.message_fates(spread_small_input(tables.read_trip_messages(spark, tables_dir), POS))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabsight.operators.messages import decode_envelope, parse_messages
@@ -29,15 +30,29 @@ class TripStreams:
     anomalies: DataFrame
 
 
-def trip_streams(messages: DataFrame, zones: DataFrame, include_position: bool = False) -> TripStreams:
+def spread_messages(messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Hash-spread each micro-batch over ``partitions`` tasks before parsing.
+
+    For sources that deliver few splits per batch (a single-partition topic,
+    one landed file). A topic source is better served by its own
+    ``minPartitions`` option, which splits offset ranges without a shuffle.
+    """
+    if not partitions:
+        return messages
+    return messages.repartition(partitions, F.xxhash64("topic_partition", "message_offset"))
+
+
+def trip_streams(messages: DataFrame, zones: DataFrame, include_position: bool = False,
+                 partitions: int | None = None) -> TripStreams:
     """The three datasets of the stream as (streaming) DataFrames.
 
     ``messages`` has the topic's columns (topic_partition, message_offset,
     payload, broker_ts). With ``include_position`` each dataset leads with the
     message coordinates, which lets a reader audit exactly-once delivery.
+    ``partitions`` spreads each micro-batch before parsing (see ``spread_messages``).
     """
     keep = POSITION_COLUMNS if include_position else []
-    parsed = parse_messages(decode_envelope(messages))
+    parsed = parse_messages(decode_envelope(spread_messages(messages, partitions)))
     sets = trip_sets(parsed, zones, keep=list(POSITION_COLUMNS))
     joined = with_zones(sets.clean, zones, fits_broadcast(zones))
     return TripStreams(
@@ -66,14 +81,15 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict, name:
 
 def start_trip_stream(messages: DataFrame, zones: DataFrame, base_path: str,
                       checkpoint_root: str | None = None, trigger: dict | None = None,
-                      include_position: bool = False) -> dict[str, StreamingQuery]:
+                      include_position: bool = False,
+                      partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Start the three sinks: ``base_path``/clean, /joined and /anomalies.
 
     Checkpoints go to ``checkpoint_root``/<dataset> (default
     ``base_path``/checkpoints). A checkpoint and its output directory belong
     together: reset neither alone.
     """
-    streams = trip_streams(messages, zones, include_position)
+    streams = trip_streams(messages, zones, include_position, partitions)
     ckpt = (checkpoint_root or f"{base_path}/checkpoints").rstrip("/")
     trig = trigger or trigger_options()
     return {name: write_stream(getattr(streams, name), f"{base_path}/{name}", f"{ckpt}/{name}", trig)
