@@ -275,7 +275,11 @@ def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     stats = rate.groupBy("borough").agg(_count().alias("trip_count"), F.avg("fpm").alias("mean_fare_per_mile"),
                                         F.stddev_pop("fpm").alias("stddev_fare_per_mile"))
     far = (F.abs(F.col("fpm") - F.col("mean_fare_per_mile")) > F.lit(sigmas) * F.col("stddev_fare_per_mile"))
-    outliers = (rate.join(stats.select("borough", "mean_fare_per_mile", "stddev_fare_per_mile"), "borough")
+    # One row per borough key, and borough keys come from the zone table (whose
+    # size was checked) plus Unknown: broadcasting it is bounded. A shuffle join
+    # on so few keys would send each borough's trips to a single task.
+    summary = F.broadcast(stats.select("borough", "mean_fare_per_mile", "stddev_fare_per_mile"))
+    outliers = (rate.join(summary, "borough")
                 .groupBy("borough").agg(F.count_if(far).alias("outlier_count")))
     return stats.join(outliers, "borough").select(
         "borough", "trip_count", "mean_fare_per_mile", "stddev_fare_per_mile", "outlier_count")

@@ -2,8 +2,10 @@
 
 Each ``sql/<query>.sql`` file states a query's result in plain SQL over views
 named after the input tables (``trip_archive``, ``zone_lookup``, ...). A
-first line ``-- include: archive_trips`` prefixes the shared definitions of
-``sql/archive_trips.sql`` (complete rows, times, flag, borough keys, labels).
+first line ``-- include: a b`` prefixes the shared definitions of ``sql/a.sql``
+and ``sql/b.sql``, in order, as one WITH clause: ``archive_source`` or
+``message_source`` define the ``trips`` relation, and ``trip_stages`` the
+complete rows, times, flag, borough keys and labels over it.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_SHARED = {"archive_trips"}
+_SHARED = {"archive_source", "message_source", "trip_stages"}
 
 
 def reference_sql(name: str) -> str:
@@ -19,8 +21,8 @@ def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     first, _, rest = text.partition("\n")
     if first.startswith("-- include:"):
-        include = first.split(":", 1)[1].strip()
-        return "WITH " + (SQL_DIR / f"{include}.sql").read_text() + "\n" + rest
+        parts = [(SQL_DIR / f"{inc}.sql").read_text() for inc in first.split(":", 1)[1].split()]
+        return "WITH " + "\n".join(parts) + "\n" + rest
     return text
 
 

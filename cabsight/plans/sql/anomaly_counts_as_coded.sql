@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 , coded AS (
   SELECT list_filter([
       CASE WHEN coalesce(fare_amount, 0) > 500 THEN 'fare_too_high' END,

@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 SELECT 'input' AS dataset, (SELECT count(*) FROM trip_archive) AS row_count
 UNION ALL SELECT 'complete', (SELECT count(*) FROM flagged)
 UNION ALL SELECT 'clean', (SELECT count(*) FROM flagged WHERE NOT is_anomaly)

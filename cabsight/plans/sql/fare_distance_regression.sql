@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 , m AS (
   SELECT pu_key AS borough, count(*) AS trip_count, var_pop(trip_distance::DOUBLE) AS vx,
     var_pop(fare_amount::DOUBLE) AS vy, covar_pop(trip_distance::DOUBLE, fare_amount::DOUBLE) AS cxy,

@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 , r AS (SELECT pu_key AS borough, fare_amount::DOUBLE / trip_distance::DOUBLE AS fpm FROM keyed),
 s AS (SELECT borough, count(*) AS trip_count, avg(fpm) AS m, stddev_pop(fpm) AS sd FROM r GROUP BY 1)
 SELECT s.borough, s.trip_count, s.m AS mean_fare_per_mile, s.sd AS stddev_fare_per_mile,

@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 SELECT pu_key AS borough, count(*) AS trip_count,
   sum(coalesce(try_cast(extra AS DECIMAL(18,2)), 0))::DOUBLE AS total_extra,
   sum(coalesce(try_cast(mta_tax AS DECIMAL(18,2)), 0))::DOUBLE AS total_mta_tax,

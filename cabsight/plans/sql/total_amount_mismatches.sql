@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 SELECT pu_key AS borough, count(*) AS complete_trips,
   count(*) FILTER (WHERE abs(coalesce(try_cast(total_amount AS DECIMAL(18,2)), 0) - (
       coalesce(try_cast(fare_amount AS DECIMAL(18,2)), 0) + coalesce(try_cast(extra AS DECIMAL(18,2)), 0)

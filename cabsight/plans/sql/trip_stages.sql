@@ -1,7 +1,7 @@
--- Shared definitions over trip_archive: complete rows, parsed times, duration,
--- tip percentage, the quality flag and borough keys. Included by other files.
+-- Shared definitions over a `trips` relation of the 18 fields: complete rows,
+-- parsed times, duration, tip percentage, the quality flag, borough keys, labels.
 complete AS (
-  SELECT * FROM trip_archive
+  SELECT * FROM trips
   WHERE vendor_id IS NOT NULL AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
     AND passenger_count IS NOT NULL AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
     AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)

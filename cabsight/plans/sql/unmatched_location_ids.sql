@@ -1,4 +1,4 @@
--- include: archive_trips
+-- include: archive_source trip_stages
 SELECT role, location_id, count(*) AS trip_count FROM (
   SELECT 'pickup' AS role, pu_location_id AS location_id FROM flagged
   UNION ALL SELECT 'dropoff', do_location_id FROM flagged
