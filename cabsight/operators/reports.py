@@ -103,6 +103,15 @@ def anomaly_subtotals(labels: DataFrame) -> DataFrame:
                     "count"))
 
 
+def subtotals_from_counts(counts: DataFrame) -> DataFrame:
+    """Subtotal rows from an already aggregated label count report (tiny input)."""
+    per_label = counts.select("borough", "anomaly_type", F.lit(False).alias("is_subtotal"), "count")
+    per_borough = (counts.groupBy("borough").agg(F.sum("count").cast("long").alias("count"))
+                   .select("borough", F.lit(None).cast("string").alias("anomaly_type"),
+                           F.lit(True).alias("is_subtotal"), "count"))
+    return per_label.unionByName(per_borough)
+
+
 def anomaly_grand_total(flagged: DataFrame, rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
     """Anomalous trips (each once) and labels over flagged complete trips, in one pass."""
     fired = sum((F.when(r.predicate(), 1).otherwise(0) for r in rules), F.lit(0))
