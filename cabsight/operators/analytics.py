@@ -15,7 +15,6 @@ from cabsight.functions.keys import UNKNOWN_BOROUGH
 from cabsight.functions.money import as_money, cents_or_zero, exact_sum, mean_half_up
 from cabsight.functions.times import iso_weekday
 from cabsight.operators.quality import DEFAULT_RULES, Rule, label_anomalies
-from cabsight.operators.reports import revenue_aggregates, revenue_columns
 
 
 def _count() -> Column:

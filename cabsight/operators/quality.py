@@ -114,7 +114,7 @@ def _zero_if_null(name: str) -> Column:
 
 
 def as_coded_rules() -> list[Rule]:
-    """The labelling of the original anomaly report, kept for reconciliation.
+    """The legacy labelling of the anomaly report, kept to reconcile with reports made by it.
 
     Missing measures read as 0, and ``duration_too_short`` needs
     ``0 < duration < 1``, which whole-minute durations never meet.
@@ -167,6 +167,6 @@ def label_anomalies(df: DataFrame, rules: list[Rule] = DEFAULT_RULES,
     """One row per trip and fired rule, in ``anomaly_type``; ``label_rank`` is 0 on a trip's first label.
 
     With the default rules every flagged trip has a label. ``fallback`` names
-    the single label of a trip that fires none (the as-coded rule set uses it).
+    the single label of a trip that fires none (the legacy rule set uses it).
     """
     return df.select("*", F.posexplode(label_array(rules, fallback)).alias("label_rank", "anomaly_type"))

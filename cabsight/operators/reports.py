@@ -80,7 +80,7 @@ def anomaly_counts(labels: DataFrame) -> DataFrame:
 
 
 def anomaly_counts_as_coded(anomalies: DataFrame) -> DataFrame:
-    """Report 3 exactly as the original report code computes it (see ``as_coded_rules``)."""
+    """Report 3 with the legacy labelling (see ``as_coded_rules``), every label under ``Unknown``."""
     return anomaly_counts(anomaly_labels(anomalies, as_coded_rules(), FALLBACK_LABEL, borough_col=None))
 
 

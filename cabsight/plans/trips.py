@@ -18,7 +18,7 @@ from cabsight.operators.quality import (
 )
 from cabsight.operators.zones import fits_broadcast, with_zone, with_zones
 from cabsight.plans.partitioning import spread_small_input
-from cabsight.schemas import CLEAN_COLUMNS, JOINED_COLUMNS, REQUIRED_FIELDS
+from cabsight.schemas import CLEAN_COLUMNS, REQUIRED_FIELDS
 
 
 def annotate(trips: DataFrame, rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -66,6 +66,3 @@ def trip_sets(trips: DataFrame, zones: DataFrame, rules: list[Rule] = DEFAULT_RU
         zones=zones,
     )
 
-
-def joined_columns(keep: list[str] | None = None) -> list[str]:
-    return [*(keep or []), *JOINED_COLUMNS]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cabsight.operators import messages
 from cabsight.schemas import MESSAGE_TABLE_SCHEMA
 
+# Every payload here is made up for the test, including the deliberately corrupted ones.
 GOOD = ('{"vendor_id": 1, "pickup_datetime": "1/15/2020 9:00", "dropoff_datetime": "1/15/2020 9:10", '
         '"passenger_count": 1, "trip_distance": 2.0, "rate_code_id": 1, "store_and_fwd_flag": "N", '
         '"pu_location_id": 4, "do_location_id": 7, "payment_type": 1, "fare_amount": 10.0, "extra": 0.0, '

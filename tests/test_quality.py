@@ -1,13 +1,13 @@
 """Completeness gate, measures, rules, the split and labels on hand-written trips."""
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cabsight.operators import quality, reports
 from cabsight.plans.trips import annotate, trip_sets
 from cabsight.schemas import ARCHIVE_SCHEMA, TRIP_COLUMNS
 
+# A made-up trip; each test changes a few fields of it.
 BASE = dict(vendor_id=1, pickup_datetime="1/15/2020 9:00", dropoff_datetime="1/15/2020 9:10",
             passenger_count=1, trip_distance=2.0, rate_code_id=1, store_and_fwd_flag="N",
             pu_location_id=4, do_location_id=7, payment_type=1, fare_amount=10.0, extra=0.0,
