@@ -24,8 +24,13 @@ def spread_small_input(df: DataFrame, key_columns: list[str] | None = None,
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if splits >= target:
         return df
     keys = [c for c in (key_columns or df.columns) if c in df.columns] or df.columns
     return df.repartition(target, F.xxhash64(*[F.col(c) for c in keys]))
