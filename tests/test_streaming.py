@@ -93,3 +93,19 @@ def test_dedup_stream_keeps_each_payload_once(spark, sf0001, landing):
     distinct = tables.read_trip_messages(spark, sf0001).filter("payload is not null").select("payload").distinct()
     assert out.count() == distinct.count()
     assert out.select("payload").distinct().count() == out.count()
+
+
+def test_running_report_state_survives_restart(spark, sf0001, landing):
+    zones = tables.read_zone_table(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="report-restart-")
+    src = os.path.join(base, "src")
+    parts = sorted(os.listdir(landing))
+    for i, group in enumerate([parts[:2], parts[2:]]):
+        for p in group:
+            spark.read.parquet(os.path.join(landing, p)).write.parquet(os.path.join(src, p))
+        q = rr.start_complete_report(rr.trips_per_borough_stream(stream_of(spark, src), zones),
+                                     f"{base}/out", f"{base}/ckpt", ONCE)
+        await_queries({"run": q})
+    sets = catalog.message_sets(spark, sf0001)
+    want = reports.trips_per_borough(sets.keyed(), "pu_key")
+    assert bag(spark.read.parquet(f"{base}/out").collect()) == bag(want.collect())
