@@ -32,12 +32,14 @@ def archive_sets(spark: SparkSession, tables_dir: str) -> TripSets:
 
 
 def trips_per_borough_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 1 over the archive: joined trips per pickup borough, written as one CSV file."""
     sets = archive_sets(spark, tables_dir)
     run = jobs.trips_per_borough_report(spark, sets.keyed(), fresh_dir(spark, "trips_per_borough"))
     return run.report
 
 
 def revenue_per_borough_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2 over the archive: exact revenue, fares, tips, trips and mean total per pickup borough, as CSV."""
     sets = archive_sets(spark, tables_dir)
     run = jobs.revenue_per_borough_report(spark, sets.keyed(), fresh_dir(spark, "revenue_per_borough"))
     return run.report
@@ -49,6 +51,7 @@ def revenue_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_per_dropoff_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 2 grouped by dropoff borough instead of pickup borough."""
     return reports.revenue_per_borough(archive_sets(spark, tables_dir).keyed(("do",)), "do_borough")
 
 
@@ -58,12 +61,14 @@ def _archive_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 3: anomalous trips per pickup borough and rule, as CSV, with subtotals and the grand total."""
     run = jobs.anomaly_counts_report(spark, _archive_labels(spark, tables_dir),
                                      fresh_dir(spark, "anomaly_counts"))
     return run.counts
 
 
 def anomaly_counts_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report 3 with the legacy labelling: fallback label, every label under Unknown."""
     anomalies = archive_sets(spark, tables_dir).anomalies
     labels = reports.anomaly_labels(anomalies, quality.as_coded_rules(), quality.FALLBACK_LABEL, borough_col=None)
     run = jobs.anomaly_counts_report(spark, labels, fresh_dir(spark, "anomaly_counts_as_coded"),
@@ -72,14 +77,17 @@ def anomaly_counts_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label counts per borough and rule plus one subtotal row per borough."""
     return reports.anomaly_subtotals(_archive_labels(spark, tables_dir))
 
 
 def anomaly_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalous trips (each once) and labels (one per rule broken) over the archive."""
     return reports.anomaly_grand_total(archive_sets(spark, tables_dir).flagged)
 
 
 def dataset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the archive and of the complete, clean, joined and anomalies sets, in one pass."""
     archive = spread_small_input(tables.read_trip_archive(spark, tables_dir), REQUIRED_FIELDS)
     zones = tables.read_zone_table(spark, tables_dir)
     rows = quality.flag_anomalies(quality.derive_measures(archive)).withColumn("complete", quality.is_complete())
@@ -96,120 +104,148 @@ def dataset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, exact revenue and mean distance per pickup-to-dropoff borough pair."""
     return analytics.borough_flow_matrix(archive_sets(spark, tables_dir).keyed(("pu", "do")))
 
 
 def trips_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined trips per pickup zone id with the zone's name and borough."""
     sets = archive_sets(spark, tables_dir)
     return analytics.trips_per_zone(sets.clean, sets.zones)
 
 
 def revenue_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue, tips and mean revenue per pickup zone id."""
     return analytics.revenue_per_zone(archive_sets(spark, tables_dir).clean)
 
 
 def service_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and exact revenue per service class of the pickup zone."""
     sets = archive_sets(spark, tables_dir)
     return analytics.service_zone_revenue(sets.clean, sets.zones)
 
 
 def hourly_trip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration per pickup borough and hour of day."""
     return analytics.hourly_trip_profile(archive_sets(spark, tables_dir).keyed())
 
 
 def daily_trips_and_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean trips, exact revenue and tips per pickup date."""
     return analytics.daily_trips_and_revenue(archive_sets(spark, tables_dir).clean)
 
 
 def monthly_borough_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue, mean distance and duration per pickup month and borough."""
     return analytics.monthly_borough_summary(archive_sets(spark, tables_dir).keyed())
 
 
 def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, exact tips and mean tip percentage per payment type."""
     return analytics.tip_rate_by_payment_type(archive_sets(spark, tables_dir).clean)
 
 
 def duration_stats_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum, maximum and mean trip duration per pickup borough."""
     return analytics.duration_stats_by_borough(archive_sets(spark, tables_dir).keyed())
 
 
 def total_amount_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete trips per borough whose total differs from its parts by more than a cent."""
     return analytics.total_amount_mismatches(archive_sets(spark, tables_dir).keyed(frame="flagged"))
 
 
 def daily_anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Anomalous trips per pickup date and rule, to follow data quality over time."""
     return analytics.daily_anomaly_counts(archive_sets(spark, tables_dir).anomalies)
 
 
 def weekday_hour_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined trips per ISO weekday and hour of pickup: the demand grid."""
     return analytics.weekday_hour_trip_counts(archive_sets(spark, tables_dir).clean)
 
 
 def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each payment type among each pickup borough's joined trips."""
     return analytics.payment_mix_by_borough(archive_sets(spark, tables_dir).keyed())
 
 
 def average_speed_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed (miles per hour) per pickup borough over trips with a duration."""
     return analytics.average_speed_by_borough(archive_sets(spark, tables_dir).keyed())
 
 
 def surcharge_totals_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact totals of each surcharge and tax per pickup borough, for fee reconciliation."""
     return analytics.surcharge_totals_by_borough(archive_sets(spark, tables_dir).keyed())
 
 
 def anomaly_rate_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of complete trips flagged per pickup borough."""
     keyed = archive_sets(spark, tables_dir).keyed(frame="flagged")
     return analytics.anomaly_rate(keyed, F.col("pu_key").alias("borough"))
 
 
 def anomaly_rate_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of complete trips flagged per vendor."""
     return analytics.anomaly_rate(archive_sets(spark, tables_dir).flagged, F.col("vendor_id"))
 
 
 def vendor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete trips, anomalous trips and clean revenue per vendor and pickup date."""
     return analytics.vendor_daily_summary(archive_sets(spark, tables_dir).flagged)
 
 
 def top_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 busiest pickup-to-dropoff zone pairs among joined trips."""
     return analytics.top_zone_pairs(archive_sets(spark, tables_dir).clean)
 
 
 def unmatched_location_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone ids of complete trips missing from the zone lookup, with trip counts per role."""
     sets = archive_sets(spark, tables_dir)
     return analytics.unmatched_location_ids(sets.flagged, sets.zones)
 
 
 def timestamp_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete trips whose pickup or dropoff text gives no time."""
     return analytics.timestamp_parse_failures(archive_sets(spark, tables_dir).flagged)
 
 
 def fare_percentiles_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per pickup borough."""
     return analytics.percentiles_by_borough(archive_sets(spark, tables_dir).keyed(), "fare_amount",
                                             [0.5, 0.9, 0.99], ["fare_p50", "fare_p90", "fare_p99"], "trip_count")
 
 
 def trip_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile duration per pickup borough."""
     return analytics.percentiles_by_borough(archive_sets(spark, tables_dir).keyed(), "trip_duration_min",
                                             [0.5, 0.9], ["duration_p50", "duration_p90"], "trips_with_duration")
 
 
 def distinct_routes_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joined trips and an estimate of their distinct pickup-to-dropoff id pairs."""
     return analytics.distinct_routes_estimate(archive_sets(spark, tables_dir).clean)
 
 
 def fare_distance_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of fare on distance per pickup borough, for pricing checks."""
     return analytics.fare_distance_regression(archive_sets(spark, tables_dir).keyed())
 
 
 def fare_outlier_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of fare per mile per borough, and trips beyond three deviations."""
     return analytics.fare_outlier_scores(archive_sets(spark, tables_dir).keyed())
 
 
 def deduplicate_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with repeated trips removed, keeping each trip's earliest arrival."""
     return dedup.deduplicate_trips(tables.read_trip_archive(spark, tables_dir))
 
 
 def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean archive trips partitioned by pickup date; return rows per written date."""
     path = fresh_dir(spark, "clean_by_pickup_date")
     jobs.write_trips_by_pickup_date(archive_sets(spark, tables_dir).clean, path)
     return (spark.read.parquet(path).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("row_count")))
@@ -228,14 +264,17 @@ def message_sets(spark: SparkSession, tables_dir: str) -> TripSets:
 
 
 def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each captured message as payload text and broker time."""
     return messages.decode_envelope(tables.read_trip_messages(spark, tables_dir))
 
 
 def parse_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message parsed by the 18-field schema; corrupt ones give rows of NULLs."""
     return _parsed(spark, tables_dir)
 
 
 def drop_incomplete_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed messages whose nine required fields are present and not NaN."""
     return quality.drop_incomplete(_parsed(spark, tables_dir))
 
 
@@ -244,53 +283,65 @@ def _measured(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup and dropoff times of complete messages."""
     return _measured(spark, tables_dir).select(*POS, "pickup_ts", "dropoff_ts")
 
 
 def trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip duration in minutes of complete messages."""
     return _measured(spark, tables_dir).select(*POS, "trip_duration_min")
 
 
 def tip_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tip percentage of complete messages."""
     return _measured(spark, tables_dir).select(*POS, "tip_pct")
 
 
 def flag_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality flag of each complete message."""
     return message_sets(spark, tables_dir).flagged.select(*POS, "is_anomaly")
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean dataset: complete messages no rule flags, with measures."""
     return message_sets(spark, tables_dir).clean
 
 
 def anomalous_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomalies dataset: complete messages some rule flags."""
     return message_sets(spark, tables_dir).anomalies
 
 
 def joined_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined dataset: clean messages with pickup and dropoff zone names."""
     return message_sets(spark, tables_dir).joined()
 
 
 def read_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone dimension renamed for the joins."""
     return conform_zones(tables.read_zone_table(spark, tables_dir))
 
 
 def anomaly_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per flagged message and rule it breaks, with its pickup borough."""
     sets = message_sets(spark, tables_dir)
     return reports.anomaly_labels(sets.keyed(frame="anomalies")).select(*POS, "anomaly_type", "borough")
 
 
 def anomaly_labels_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of flagged messages under the legacy labelling."""
     anomalies = message_sets(spark, tables_dir).anomalies
     return (reports.anomaly_labels(anomalies, quality.as_coded_rules(), quality.FALLBACK_LABEL, borough_col=None)
             .select(*POS, "anomaly_type", "borough"))
 
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages by fate: null payload, unparseable, incomplete or complete."""
     return messages.message_fates(spread_small_input(tables.read_trip_messages(spark, tables_dir), POS))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose payload repeats an earlier message, with that earliest copy."""
     return messages.duplicate_payloads(tables.read_trip_messages(spark, tables_dir))
 
 
@@ -301,32 +352,39 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of the delivered files as named text fields."""
     return ingest.read_trip_files(_lines(spark, tables_dir))
 
 
 def conform_trip_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed fields of every data line with its acceptance."""
     return ingest.conform_lines(_lines(spark, tables_dir)).select(
         "source_file", "line_number", "accepted", *TRIP_COLUMNS)
 
 
 def split_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acceptance and first failing column of every data line."""
     return ingest.conform_lines(_lines(spark, tables_dir)).select(
         "source_file", "line_number", "accepted", "rejected_column")
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent and skipped data lines over all delivered files."""
     return ingest.ingest_summary(ingest.conform_lines(_lines(spark, tables_dir)))
 
 
 def ingest_summary_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines, sent and skipped per delivered file."""
     return ingest.ingest_summary_per_file(_lines(spark, tables_dir))
 
 
 def rejected_lines_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected data lines per first failing source column."""
     return ingest.rejected_by_reason(ingest.conform_lines(_lines(spark, tables_dir)))
 
 
 def encode_trip_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON message body of each accepted line."""
     accepted = ingest.accepted_trips(_lines(spark, tables_dir))
     return messages.encode_messages(accepted, keep=["source_file", "line_number"])
 
@@ -347,6 +405,7 @@ def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once, with the first name of each copy group."""
     return ingest.duplicate_files(_lines(spark, tables_dir))
 
 
