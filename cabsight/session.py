@@ -52,7 +52,6 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="cabsight-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
