@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.operators.quality import is_complete
-from cabsight.schemas import FLOAT_FIELDS, POSITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from cabsight.schemas import FLOAT_FIELDS, POSITION_COLUMNS, STRING_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
 
 # A payload must be one JSON object and nothing after it.
 _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 # Spark reads the quoted words NaN / Infinity as numbers; the message format
 # only allows the bare tokens, so a quoted one is treated as a wrong type.
 _QUOTED_SPECIAL = r'"\s*:\s*"[+-]?(?:NaN|Infinity|Inf)"'
+# Text of a JSON number, boolean, object or array (what a non-string member becomes).
+_NON_STRING_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$|^(?:true|false)$|^[\[{]"
 # Float fields whose value to_json wrote as a quoted special word.
 _QUOTED_SPECIAL_MEMBER = (
     r'(?<!\\)("(?:' + "|".join(FLOAT_FIELDS) + r')":)"(NaN|Infinity|-Infinity)"'
@@ -70,6 +72,13 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
         quoted = F.col("json_str").rlike('"' + name + _QUOTED_SPECIAL)
         fixes[name] = F.when((F.isnan(c) | (F.abs(c) == float("inf"))) & quoted,
                              F.lit(None).cast("float")).otherwise(c)
+    for name in STRING_FIELDS:
+        # Spark renders a number, boolean, object or array member of a string
+        # field as its text. Such text is rare, so the raw payload is only
+        # searched for a quoted member when the value looks like one.
+        c = F.col(name)
+        quoted = F.col("json_str").rlike('"' + name + r'"\s*:\s*"')
+        fixes[name] = F.when(c.rlike(_NON_STRING_TEXT) & ~quoted, F.lit(None).cast("string")).otherwise(c)
     out = out.withColumns(fixes)
     cols = [*POSITION_COLUMNS, *TRIP_COLUMNS, "kafka_timestamp"]
     if keep_status:

@@ -43,13 +43,20 @@ def test_member_types(spark):
     float_int = GOOD.replace('"vendor_id": 1', '"vendor_id": 1.0')
     wrong_case = GOOD.replace('"vendor_id"', '"Vendor_ID"')
     extra = GOOD[:-1] + ', "driver_note": "' + "x" * 5000 + '"}'
-    got = parsed(spark, [quoted_num, quoted_nan, bare_nan, float_int, wrong_case, extra])
+    number_text = GOOD.replace('"store_and_fwd_flag": "N"', '"store_and_fwd_flag": 1')
+    quoted_digits = GOOD.replace('"store_and_fwd_flag": "N"', '"store_and_fwd_flag": "1"')
+    object_text = GOOD.replace('"pickup_datetime": "1/15/2020 9:00"', '"pickup_datetime": {"d": 1}')
+    got = parsed(spark, [quoted_num, quoted_nan, bare_nan, float_int, wrong_case, extra,
+                         number_text, quoted_digits, object_text])
     assert got[0].passenger_count is None and got[0].vendor_id == 1
     assert got[1].fare_amount is None
     assert got[2].fare_amount != got[2].fare_amount
     assert got[3].vendor_id is None
     assert got[4].vendor_id is None and got[4].fare_amount == 10.0
     assert got[5].fare_amount == 10.0
+    assert got[6].store_and_fwd_flag is None and got[6].fare_amount == 10.0
+    assert got[7].store_and_fwd_flag == "1"
+    assert got[8].pickup_datetime is None and got[8].dropoff_datetime == "1/15/2020 9:10"
 
 
 def test_fates_cover_every_message(spark):
