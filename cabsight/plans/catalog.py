@@ -248,7 +248,9 @@ def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFram
     """Write clean archive trips partitioned by pickup date; return rows per written date."""
     path = fresh_dir(spark, "clean_by_pickup_date")
     jobs.write_trips_by_pickup_date(archive_sets(spark, tables_dir).clean, path)
-    return (spark.read.parquet(path).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("row_count")))
+    written = spark.read.parquet(path)
+    return (written.groupBy(F.col("pickup_date").cast("date").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("row_count")))
 
 
 # --------------------------------------------------------------- messages ---
