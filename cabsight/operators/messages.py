@@ -59,13 +59,17 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
     """
     parsed = F.when(is_object_text(F.col("json_str")),
                     F.from_json(F.col("json_str"), TRIP_SCHEMA, {"mode": "PERMISSIVE"}))
+    # The generator yields the parsed struct as one column, so the status and
+    # every field below read it without parsing again.
+    generated = decoded.select(*POSITION_COLUMNS, "kafka_timestamp", "json_str",
+                               F.inline(F.array(F.struct(parsed.alias("_trip")))))
     extra = [F.col("json_str")]
     if keep_status:
         extra.append(F.when(F.col("json_str").isNull(), F.lit("null_payload"))
-                     .when(parsed.isNull(), F.lit("unparseable"))
+                     .when(F.col("_trip").isNull(), F.lit("unparseable"))
                      .otherwise(F.lit("parsed")).alias("parse_status"))
-    out = decoded.select(*POSITION_COLUMNS, "kafka_timestamp", *extra,
-                         F.inline(F.array(parsed)))
+    out = generated.select(*POSITION_COLUMNS, "kafka_timestamp", *extra,
+                           *[F.col("_trip")[c].alias(c) for c in TRIP_COLUMNS])
     fixes = {}
     for name in FLOAT_FIELDS:
         c = F.col(name)

@@ -86,3 +86,5 @@ def test_json_is_parsed_once_per_row(spark):
                    & F.col("total_amount").isNotNull())
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+    fates = messages.message_fates(msgs(spark, [GOOD, None, "{"]))
+    assert fates._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
