@@ -1,5 +1,5 @@
 -- Delivered trip files: cleaned lines, each file's header, data lines named by
--- header position, typed fields with acceptance and the first failing column.
+-- header position (a repeated name keeps the later field), typed fields with acceptance and the first failing column.
 texts AS (
   SELECT source_file, line_number,
     CASE WHEN starts_with(t, '"') AND ends_with(t, '"') THEN substr(t, 2, greatest(length(t) - 2, 0)) ELSE t END
@@ -17,24 +17,42 @@ data_lines AS (
 ),
 named AS (
   SELECT source_file, line_number,
-    CASE WHEN list_position(string_split(header, chr(9)), 'VendorID') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'VendorID')] END AS "VendorID",
-    CASE WHEN list_position(string_split(header, chr(9)), 'tpep_pickup_datetime') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'tpep_pickup_datetime')] END AS "tpep_pickup_datetime",
-    CASE WHEN list_position(string_split(header, chr(9)), 'tpep_dropoff_datetime') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'tpep_dropoff_datetime')] END AS "tpep_dropoff_datetime",
-    CASE WHEN list_position(string_split(header, chr(9)), 'passenger_count') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'passenger_count')] END AS "passenger_count",
-    CASE WHEN list_position(string_split(header, chr(9)), 'trip_distance') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'trip_distance')] END AS "trip_distance",
-    CASE WHEN list_position(string_split(header, chr(9)), 'RatecodeID') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'RatecodeID')] END AS "RatecodeID",
-    CASE WHEN list_position(string_split(header, chr(9)), 'store_and_fwd_flag') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'store_and_fwd_flag')] END AS "store_and_fwd_flag",
-    CASE WHEN list_position(string_split(header, chr(9)), 'PULocationID') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'PULocationID')] END AS "PULocationID",
-    CASE WHEN list_position(string_split(header, chr(9)), 'DOLocationID') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'DOLocationID')] END AS "DOLocationID",
-    CASE WHEN list_position(string_split(header, chr(9)), 'payment_type') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'payment_type')] END AS "payment_type",
-    CASE WHEN list_position(string_split(header, chr(9)), 'fare_amount') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'fare_amount')] END AS "fare_amount",
-    CASE WHEN list_position(string_split(header, chr(9)), 'extra') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'extra')] END AS "extra",
-    CASE WHEN list_position(string_split(header, chr(9)), 'mta_tax') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'mta_tax')] END AS "mta_tax",
-    CASE WHEN list_position(string_split(header, chr(9)), 'tip_amount') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'tip_amount')] END AS "tip_amount",
-    CASE WHEN list_position(string_split(header, chr(9)), 'tolls_amount') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'tolls_amount')] END AS "tolls_amount",
-    CASE WHEN list_position(string_split(header, chr(9)), 'improvement_surcharge') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'improvement_surcharge')] END AS "improvement_surcharge",
-    CASE WHEN list_position(string_split(header, chr(9)), 'total_amount') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'total_amount')] END AS "total_amount",
-    CASE WHEN list_position(string_split(header, chr(9)), 'congestion_surcharge') > 0 THEN string_split(text, chr(9))[list_position(string_split(header, chr(9)), 'congestion_surcharge')] END AS "congestion_surcharge"
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'VendorID') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'VendorID') + 1] END AS "VendorID",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'tpep_pickup_datetime') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'tpep_pickup_datetime') + 1] END AS "tpep_pickup_datetime",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'tpep_dropoff_datetime') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'tpep_dropoff_datetime') + 1] END AS "tpep_dropoff_datetime",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'passenger_count') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'passenger_count') + 1] END AS "passenger_count",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'trip_distance') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'trip_distance') + 1] END AS "trip_distance",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'RatecodeID') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'RatecodeID') + 1] END AS "RatecodeID",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'store_and_fwd_flag') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'store_and_fwd_flag') + 1] END AS "store_and_fwd_flag",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'PULocationID') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'PULocationID') + 1] END AS "PULocationID",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'DOLocationID') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'DOLocationID') + 1] END AS "DOLocationID",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'payment_type') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'payment_type') + 1] END AS "payment_type",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'fare_amount') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'fare_amount') + 1] END AS "fare_amount",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'extra') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'extra') + 1] END AS "extra",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'mta_tax') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'mta_tax') + 1] END AS "mta_tax",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'tip_amount') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'tip_amount') + 1] END AS "tip_amount",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'tolls_amount') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'tolls_amount') + 1] END AS "tolls_amount",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'improvement_surcharge') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'improvement_surcharge') + 1] END AS "improvement_surcharge",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'total_amount') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'total_amount') + 1] END AS "total_amount",
+    CASE WHEN list_position(list_reverse(string_split(header, chr(9))), 'congestion_surcharge') > 0
+         THEN string_split(text, chr(9))[len(string_split(header, chr(9))) - list_position(list_reverse(string_split(header, chr(9))), 'congestion_surcharge') + 1] END AS "congestion_surcharge"
   FROM data_lines
 ),
 cleaned AS (
