@@ -42,8 +42,9 @@ class TripSets:
     def keyed(self, roles: tuple[str, ...] = ("pu",), frame: str = "clean") -> DataFrame:
         """A frame with borough keys for the given roles: ``pu_key`` / ``do_key``.
 
-        Only the borough column of the zone table is joined, and a borough key
-        is NULL-safe (unmatched ids are ``Unknown``).
+        Each role adds its zone's borough and name (``pu_borough``, ``pu_zone``)
+        and the NULL-safe key (unmatched or empty boroughs are ``Unknown``). The
+        zone table is counted once and broadcast when it fits.
         """
         df = getattr(self, frame)
         small = fits_broadcast(self.zones)
