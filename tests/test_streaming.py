@@ -109,3 +109,13 @@ def test_running_report_state_survives_restart(spark, sf0001, landing):
     sets = catalog.message_sets(spark, sf0001)
     want = reports.trips_per_borough(sets.keyed(), "pu_key")
     assert bag(spark.read.parquet(f"{base}/out").collect()) == bag(want.collect())
+
+
+def test_bounded_dedup_state_keeps_copies_within_the_span(spark, sf0001, landing):
+    base = tempfile.mkdtemp(prefix="dedup-bounded-")
+    q = rr.start_append(rr.dedup_payloads_stream(stream_of(spark, landing, max_files=4), within="3650 days"),
+                        f"{base}/out", f"{base}/ckpt", ONCE)
+    await_queries({"dedup": q})
+    out = spark.read.parquet(f"{base}/out")
+    distinct = tables.read_trip_messages(spark, sf0001).filter("payload is not null").select("payload").distinct()
+    assert out.count() == distinct.count()
