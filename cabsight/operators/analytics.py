@@ -266,7 +266,7 @@ def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean and population spread of fare per mile per borough, and trips beyond ``sigmas``.
 
     A second pass compares each trip with its borough's summary; the summary
-    has one row per borough, so the join is small on one side.
+    has one row per borough, so it is broadcast to that pass.
     """
     rate = (keyed.select(F.col("pu_key").alias("borough"),
                          (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
@@ -277,11 +277,12 @@ def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     # One row per borough key, and borough keys come from the zone table (whose
     # size was checked) plus Unknown: broadcasting it is bounded. A shuffle join
     # on so few keys would send each borough's trips to a single task.
-    summary = F.broadcast(stats.select("borough", "mean_fare_per_mile", "stddev_fare_per_mile"))
-    outliers = (rate.join(summary, "borough")
-                .groupBy("borough").agg(F.count_if(far).alias("outlier_count")))
-    return stats.join(outliers, "borough").select(
-        "borough", "trip_count", "mean_fare_per_mile", "stddev_fare_per_mile", "outlier_count")
+    summary = F.broadcast(stats)
+    # The statistics ride along as grouping columns, so no second join (and no
+    # third scan) is needed to put them next to the count.
+    return (rate.join(summary, "borough")
+            .groupBy("borough", "trip_count", "mean_fare_per_mile", "stddev_fare_per_mile")
+            .agg(F.count_if(far).alias("outlier_count")))
 
 
 def dataset_row_counts(rows: DataFrame) -> DataFrame:
