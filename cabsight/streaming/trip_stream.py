@@ -108,3 +108,46 @@ def await_queries(queries: dict[str, StreamingQuery]) -> None:
 def run_until_any_stops(spark: SparkSession) -> None:
     """Block until any of the session's streams ends, as a long-running job does."""
     spark.streams.awaitAnyTermination()
+
+
+def start_trip_stream_shared(messages: DataFrame, zones: DataFrame, base_path: str,
+                             checkpoint: str | None = None, trigger: dict | None = None,
+                             include_position: bool = False) -> StreamingQuery:
+    """One query that parses each micro-batch once and writes all three datasets.
+
+    The three-query job parses the topic once per sink; at volume this variant
+    saves two of three JSON parses. Each batch is written to
+    ``<dataset>/batch-<id>`` with overwrite, so a batch replayed after a
+    failure replaces its own files and nothing is written twice. It keeps one
+    checkpoint for the three outputs, so they always advance together. Read
+    the outputs with :func:`read_shared_output`.
+    """
+    keep = list(POSITION_COLUMNS)
+    lead = keep if include_position else []
+    flagged = trip_sets(parse_messages(decode_envelope(messages)), zones, keep=keep).flagged
+    small = fits_broadcast(zones)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            normal = batch.filter(~F.col("is_anomaly"))
+            clean = normal.select(*lead, *CLEAN_COLUMNS)
+            outputs = {
+                "clean": clean,
+                "joined": with_zones(normal.select(*lead, *CLEAN_COLUMNS), zones, small).select(
+                    *lead, *JOINED_COLUMNS),
+                "anomalies": batch.filter(F.col("is_anomaly")).select(*lead, *ANOMALY_COLUMNS),
+            }
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{base_path}/{name}/batch-{batch_id:020d}")
+        finally:
+            batch.unpersist()
+
+    return (flagged.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint or f"{base_path}/checkpoint")
+            .trigger(**(trigger or trigger_options())).start())
+
+
+def read_shared_output(spark: SparkSession, base_path: str, name: str) -> DataFrame:
+    """One dataset written by :func:`start_trip_stream_shared`, all batches together."""
+    return spark.read.parquet(f"{base_path}/{name}/batch-*")

@@ -119,3 +119,14 @@ def test_bounded_dedup_state_keeps_copies_within_the_span(spark, sf0001, landing
     out = spark.read.parquet(f"{base}/out")
     distinct = tables.read_trip_messages(spark, sf0001).filter("payload is not null").select("payload").distinct()
     assert out.count() == distinct.count()
+
+
+def test_shared_parse_stream_writes_the_same_datasets(spark, sf0001, landing):
+    from cabsight.streaming.trip_stream import read_shared_output, start_trip_stream_shared
+    zones = tables.read_zone_table(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="shared-")
+    q = start_trip_stream_shared(stream_of(spark, landing), zones, base, trigger=ONCE, include_position=True)
+    await_queries({"shared": q})
+    for name, batch in [("clean", catalog.clean_trips), ("joined", catalog.joined_trips),
+                        ("anomalies", catalog.anomalous_trips)]:
+        assert bag(read_shared_output(spark, base, name).collect()) == bag(batch(spark, sf0001).collect()), name
