@@ -25,6 +25,8 @@ def test_anomaly_report_totals(spark, sf001):
     run = jobs.anomaly_counts_report(spark, labels, tempfile.mkdtemp() + "/anomalies")
     grand = catalog.anomaly_grand_total(spark, sf001).first()
     assert run.grand_total == grand.anomalous_trips
+    totals = spark.read.csv(run.path + "_totals", header=True, schema=jobs.TOTALS_SCHEMA).first()
+    assert (totals.anomalous_trips, totals.label_count) == (grand.anomalous_trips, grand.label_count)
     assert run.label_count == grand.label_count
     subtotal_sum = run.subtotals.filter("is_subtotal").agg(F.sum("count")).first()[0]
     assert subtotal_sum == grand.label_count >= grand.anomalous_trips
