@@ -78,3 +78,38 @@ def test_conversions_match_python(spark, values):
         assert same(r.i, py_strict_int(r.s)), (r.s, r.i)
         assert same(r.t, py_truncating_int(r.s)), (r.s, r.t)
         assert same(r.f, py_float32(r.s)), (r.s, r.f)
+
+
+# Date-time texts built from a grammar of the trip format and its usual variants.
+month = st.integers(min_value=0, max_value=14).map(str)
+day = st.integers(min_value=0, max_value=32).map(str)
+year = st.sampled_from(["2019", "2020", "20", "02020"])
+hour = st.integers(min_value=0, max_value=25).map(str)
+minute = st.sampled_from(["00", "05", "5", "59", "60", "7"])
+tail = st.sampled_from(["", "", "", ":00", " ", "x"])
+zero_pad = st.sampled_from(["", "0"])
+stamp = st.one_of(
+    st.tuples(zero_pad, month, st.just("/"), zero_pad, day, st.just("/"), year, st.just(" "), zero_pad, hour,
+              st.just(":"), minute, tail).map("".join),
+    st.sampled_from(["", "n/a", "2020-01-15 09:00:00", "1/15/2020  9:00", "1/15/2020T9:00"]),
+)
+
+
+def py_trip_time(s):
+    import datetime
+    import re
+    if not re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}", s):
+        return None
+    try:
+        return datetime.datetime.strptime(s, "%m/%d/%Y %H:%M")
+    except ValueError:
+        return None
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(stamp, min_size=50, max_size=150))
+def test_trip_time_parsing_matches_strptime(spark, values):
+    from cabsight.functions import times
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for r in df.select("s", times.parse_trip_time(F.col("s")).alias("t")).collect():
+        assert r.t == py_trip_time(r.s), (r.s, r.t)
