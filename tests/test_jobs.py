@@ -48,3 +48,20 @@ def test_ingest_job_counts_and_publishes(spark, sf001):
     summary = ingest.ingest_summary(ingest.conform_lines(lines)).first()
     assert (run.sent, run.skipped) == (summary.sent, summary.skipped)
     assert spark.read.parquet(capture).count() == run.sent
+
+
+def test_empty_input_gives_empty_reports(spark):
+    from cabsight.sources.tables import TABLE_SCHEMAS
+    folder = tempfile.mkdtemp(prefix="empty-tables-")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    assert catalog.trips_per_borough_report(spark, folder).count() == 0
+    assert catalog.revenue_per_borough_report(spark, folder).count() == 0
+    assert catalog.anomaly_counts_report(spark, folder).count() == 0
+    grand = catalog.anomaly_grand_total(spark, folder).first()
+    assert (grand.anomalous_trips, grand.label_count) == (0, 0)
+    assert {r.dataset: r.row_count for r in catalog.dataset_row_counts(spark, folder).collect()} == {
+        "input": 0, "complete": 0, "clean": 0, "joined": 0, "anomalies": 0}
+    assert catalog.ingest_summary(spark, folder).first() == (0, 0)
+    assert {r.category: r.message_count for r in catalog.malformed_message_report(spark, folder).collect()} == {
+        "null_payload": 0, "unparseable": 0, "incomplete": 0, "complete": 0}
