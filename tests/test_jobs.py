@@ -65,3 +65,16 @@ def test_empty_input_gives_empty_reports(spark):
     assert catalog.ingest_summary(spark, folder).first() == (0, 0)
     assert {r.category: r.message_count for r in catalog.malformed_message_report(spark, folder).collect()} == {
         "null_payload": 0, "unparseable": 0, "incomplete": 0, "complete": 0}
+
+
+def test_empty_topic_gives_empty_stream_outputs(spark):
+    from cabsight.sources.tables import TABLE_SCHEMAS
+    from cabsight.streaming import catalog as streams
+    folder = tempfile.mkdtemp(prefix="empty-topic-")
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    assert streams.trip_stream_job(spark, folder).count() == 0
+    assert streams.stream_dedup_trips(spark, folder).count() == 0
+    assert streams.stream_trips_per_borough(spark, folder).count() == 0
+    assert {r.check_name: r.holds for r in streams.stream_output_reconciliation(spark, folder).collect()} == {
+        "complete_split": True, "joined_rows": True, "borough_counts": True}
