@@ -247,8 +247,11 @@ def deduplicate_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean archive trips partitioned by pickup date; return rows per written date."""
     path = fresh_dir(spark, "clean_by_pickup_date")
-    jobs.write_trips_by_pickup_date(archive_sets(spark, tables_dir).clean, path)
-    written = spark.read.parquet(path)
+    clean = archive_sets(spark, tables_dir).clean
+    jobs.write_trips_by_pickup_date(clean, path)
+    # The dataset's schema is given, so an empty write reads back as no rows.
+    schema = clean.withColumn("pickup_date", F.to_date("pickup_ts")).schema
+    written = spark.read.schema(schema).parquet(path)
     return (written.groupBy(F.col("pickup_date").cast("date").alias("pickup_date"))
             .agg(F.count(F.lit(1)).alias("row_count")))
 

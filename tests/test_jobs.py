@@ -63,6 +63,7 @@ def test_empty_input_gives_empty_reports(spark):
     assert {r.dataset: r.row_count for r in catalog.dataset_row_counts(spark, folder).collect()} == {
         "input": 0, "complete": 0, "clean": 0, "joined": 0, "anomalies": 0}
     assert catalog.ingest_summary(spark, folder).first() == (0, 0)
+    assert catalog.write_trips_by_pickup_date(spark, folder).count() == 0
     assert {r.category: r.message_count for r in catalog.malformed_message_report(spark, folder).collect()} == {
         "null_payload": 0, "unparseable": 0, "incomplete": 0, "complete": 0}
 
