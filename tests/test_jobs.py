@@ -79,3 +79,15 @@ def test_empty_topic_gives_empty_stream_outputs(spark):
     assert streams.stream_trips_per_borough(spark, folder).count() == 0
     assert {r.check_name: r.holds for r in streams.stream_output_reconciliation(spark, folder).collect()} == {
         "complete_split": True, "joined_rows": True, "borough_counts": True}
+
+
+def test_reports_are_written_in_report_order(spark, sf001):
+    rows = catalog.trips_per_borough_report(spark, sf001).collect()
+    assert [(r.trip_count, r.borough) for r in rows] == sorted(((r.trip_count, r.borough) for r in rows),
+                                                               key=lambda x: (-x[0], x[1]))
+    rows = catalog.revenue_per_borough_report(spark, sf001).collect()
+    assert [r.borough for r in rows] == [r.borough for r in sorted(rows, key=lambda r: (-r.total_revenue, r.borough))]
+    rows = catalog.anomaly_counts_report(spark, sf001).collect()
+    assert rows == sorted(rows, key=lambda r: (r.borough, -r["count"], r.anomaly_type))
+    rows = catalog.anomaly_counts_as_coded(spark, sf001).collect()
+    assert rows == sorted(rows, key=lambda r: (-r["count"], r.anomaly_type))
