@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import byte_pairs, packing
+from cabsight.llm import byte_pairs, fingerprints, lattice, packing
+from cabsight.llm.neighbour_texts import with_next
 from cabsight.sources.tables import table_path
 
 
@@ -35,3 +38,32 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     return packing.pack(documents, _tokenizer("byte_bpe_50k.json"), end_id=1, length=2048).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document, by a model of nine tenths of the documents."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = lattice.train(documents.where(~lattice.held_out()), _tokenizer("piece_bpe_32k.model"))
+    return lattice.score(documents, model).select(
+        "doc_id", lattice.held_out().alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def edited_text_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint likeness of each document to an edited copy of itself and to the next document.
+
+    The edited copy ends with the beginning of the next document instead of the
+    last third of its own text.
+    """
+    def compare(keys, texts):
+        whole = texts.to_pylist()
+        edited = [a[:len(a) - len(a) // 3] + b[:len(a) // 3] for a, b in zip(whole, whole[1:])]
+        own, other = fingerprints.signatures(texts), fingerprints.signatures(pa.array(edited, pa.string()))
+        arrays = [[len(a) for a in whole[:-1]], [hashlib.sha256(e.encode()).hexdigest() for e in edited],
+                  fingerprints.to_text(own[:-1]), fingerprints.to_text(other),
+                  fingerprints.likeness(own[:-1], other), fingerprints.likeness(own[:-1], own[1:])]
+        return [keys, *map(pa.array, arrays)]
+
+    documents = _table(spark, tables_dir, "documents")
+    return with_next(documents, "doc_id", "text", "doc_id long, n_chars long, edited_sha256 string, "
+                     "fingerprint string, edited_fingerprint string, near_edited double, near_next double", compare)
