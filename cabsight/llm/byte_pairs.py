@@ -19,9 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from cabsight.llm.arrow import add_columns, texts
-from cabsight.llm.chunks import ChunkEncoder
-
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from cabsight.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 
 WORDS_PER_QUERY = 20_000
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # A space inside a run of white space: there, a cut could split a token.
 _SPACE_RUN = re.compile(r"\s (?:\s|$)")
 _CUT = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
@@ -38,15 +40,13 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [chunks(text) for text in texts]
-        known = self.known
-        new = {c for text in cut for c in text if c not in known}
-        if len(known) + len(new) > self.remembered:
-            known.clear()
-            new = {c for text in cut for c in text}
-        fresh = list(new)
-        known.update(zip(fresh, self.encode(fresh), strict=True))
-        ids = [b"".join([known[c] for c in text]) for text in cut]
-        for c in fresh:
-            if len(c) > self.longest:
-                del known[c]
-        return ids
+        found = [list(map(self.known.get, text)) for text in cut]
+        new = {c for text, ids in zip(cut, found, strict=True) if None in ids
+               for c, known in zip(text, ids, strict=True) if known is None}
+        fresh = dict(zip(new, self.encode(list(new)), strict=True))
+        result = [b"".join(ids if None not in ids else [known or fresh.get(c, known) for c, known in zip(text, ids)])
+                  for text, ids in zip(cut, found, strict=True)]
+        if len(self.known) + len(fresh) > self.remembered:
+            self.known.clear()
+        self.known.update((c, ids) for c, ids in fresh.items() if len(c) <= self.longest)
+        return result

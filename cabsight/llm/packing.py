@@ -9,40 +9,39 @@ only the last sequence needs padding.
 
 from __future__ import annotations
 
+import base64
+from array import array
 from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cabsight.llm.arrow import add_columns, blocks, texts
-from cabsight.llm.chunks import ChunkEncoder
+from cabsight.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from cabsight.session import shared_root
 
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> ChunkEncoder:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+def _encoder(rank_file: str) -> ChunkEncoder:
+    with open(rank_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return ChunkEncoder(lambda chunks: [array("I", encoding.encode_ordinary(c)).tobytes() for c in chunks])
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    return ChunkEncoder(encode)
-
-
-def pack(df: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, key: str = "doc_id",
+def pack(df: DataFrame, rank_file: str, end_id: int, length: int = 2048, key: str = "doc_id",
          text: str = "text") -> DataFrame:
     """Cut the documents' joined tokens into sequences of ``length`` tokens.
 
-    Each row of ``df`` is one document: the ids of its whole text (a null text
+    ``rank_file`` holds a byte-level BPE vocabulary as ranks, at the same path on
+    every machine. Each row of ``df`` is one document: the ids of its whole text (a null text
     counts as empty), then ``end_id``. The result has one row per piece: the
     document's ``key``, ``start`` (its tokens before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
@@ -53,7 +52,7 @@ def pack(df: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, ke
     end = np.uint32(end_id).tobytes()
 
     def tokens(batch):
-        return [[ids + end for ids in _encoder(tokenizer_file)(texts(batch, text))]]
+        return [[ids + end for ids in _encoder(rank_file)(texts(batch, text))]]
 
     # A partition of the checkpoint always holds the same rows in the same
     # order, so both passes agree, also where a task runs again.

@@ -36,7 +36,7 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     documents = _table(spark, tables_dir, "documents")
-    return packing.pack(documents, _tokenizer("byte_bpe_50k.json"), end_id=1, length=2048).select(
+    return packing.pack(documents, _tokenizer("byte_bpe_50k.tiktoken"), end_id=1, length=2048).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
