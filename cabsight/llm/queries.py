@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import byte_pairs, fingerprints, lattice, packing
+from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, packing, quality, repeats, secret_scan
 from cabsight.llm.neighbour_texts import with_next
 from cabsight.sources.tables import table_path
 
@@ -67,3 +67,42 @@ def edited_text_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     return with_next(documents, "doc_id", "text", "doc_id long, n_chars long, edited_sha256 string, "
                      "fingerprint string, edited_fingerprint string, near_edited double, near_next double", compare)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of credentials in each document, with a digest of those that rules find."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(documents, secret_scan.train(documents))
+    by_rule = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind, *_ in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written(by_rule), 256).alias("base_sha256"),
+                        secret_scan.written(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat a passage of an earlier one, and a digest of the rest."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents, size=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.Model:
+    """A model of the rated documents: toxic ones have grade 0, poor ones 1, good ones 2."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
+    return quality.train(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"), 3)
+
+
+def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are probably neither toxic nor poor, with their expected grade."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.select(documents, quality_model(spark, tables_dir)).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract(pages).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
