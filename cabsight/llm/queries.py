@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, packing, quality, repeats, secret_scan
+from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, near_copies, nearest, packing, quality, repeats, secret_scan
 from cabsight.llm.neighbour_texts import with_next
 from cabsight.sources.tables import table_path
 
@@ -33,13 +33,17 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+def packed(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    documents = _table(spark, tables_dir, "documents")
     return packing.pack(documents, _tokenizer("byte_bpe_50k.tiktoken"), end_id=1, length=2048).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``documents`` as pieces of training sequences."""
+    return packed(_table(spark, tables_dir, "documents"))
+
+
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of each document, by a model of nine tenths of the documents."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -106,3 +110,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract(pages).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, and which one to keep."""
+    return near_copies.near_copies(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5)
