@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from functools import lru_cache
-from typing import NamedTuple
 
 import pyarrow as pa
 import sentencepiece
@@ -105,22 +104,12 @@ def vocabulary(model_file: str) -> Pieces:
     return Pieces({model.id_to_piece(i): w - total for i, w in zip(ids, weights, strict=True)})
 
 
-class Model(NamedTuple):
-    """What scoring needs from the training texts."""
-
-    counts: DataFrame  # token (binary), n; one row per distinct training token
-    tokens: int
-    distinct: int
-    frequent: dict[bytes, int]
-    pieces: Pieces
-    log_end: float
-
-
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _count_tokens(df: DataFrame, text: str) -> DataFrame:
+def _count_tokens(df: DataFrame) -> DataFrame:
+    """How often each token of the texts occurs in those to learn from; 0 if only in others."""
     def run(batches):
         seen: Counter = Counter()
 
@@ -129,29 +118,24 @@ def _count_tokens(df: DataFrame, text: str) -> DataFrame:
                 [pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["token", "n"])
 
         for batch in blocks(batches):
-            for value in batch.column(0).to_pylist():
-                seen.update(_words(value))
-                seen[END] += 1
+            for value, learn in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                words = _words(value)
+                if learn:
+                    seen.update(words)
+                    seen[END] += 1
+                else:
+                    for word in {*words, END}:
+                        seen[word] += 0
             if len(seen) > REMEMBERED_WORDS:
                 yield rows()
                 seen = Counter()
         yield rows()
 
-    return df.select(text).mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
-
+    return df.mapInArrow(run, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
-def train(df: DataFrame, model_file: str, text: str = "text") -> Model:
-    """Count the tokens of all texts and fit the piece probabilities to them.
-
-    The corpus counts stay a distributed table, cut from its lineage in the
-    shared checkpoint folder. Only the pieces of the vocabulary and the
-    ``FREQUENT_WORDS`` commonest tokens, both of fixed size, pass the driver.
-    """
-    shared_root(df.sparkSession)
-    counts = _count_tokens(df, text).checkpoint()
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = {bytes(r.token): r.n for r in counts.orderBy(F.desc("n"), "token").limit(FREQUENT_WORDS).collect()}
 
+def _fit(counts: DataFrame, model_file: str) -> tuple[dict[str, float], float]:
+    """Log-probabilities of the vocabulary's pieces and of a text's end, fitted to counted words."""
     def expect(batches):
         pieces, found = vocabulary(model_file), defaultdict(float)
         for batch in batches:
@@ -163,80 +147,88 @@ def train(df: DataFrame, model_file: str, text: str = "text") -> Model:
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.float64())], ["piece", "n"])
 
-    expected = dict(counts.mapInArrow(expect, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect())
+    expected = dict(counts.where("n > 0").mapInArrow(expect, "piece string, n double")
+                    .groupBy("piece").agg(F.sum("n")).collect())
     start = vocabulary(model_file).log_p
     ends = expected.pop("", 0.0) + SMOOTHING
     total = sum(expected.values()) + SMOOTHING * len(start) + ends
-    log_p = {piece: math.log((expected.get(piece, 0.0) + SMOOTHING) / total) for piece in start}
-    return Model(counts, tokens, distinct, frequent, Pieces(log_p), math.log(ends / total))
+    return {p: math.log((expected.get(p, 0.0) + SMOOTHING) / total) for p in start}, math.log(ends / total)
 
 
-def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Score each whole text: one row per row of ``df``, with its ``key`` and
+def score(df: DataFrame, model_file: str, learn_from: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score each whole text with a model of the texts for which ``learn_from`` is true.
 
-    ``n_tokens``: words and the closing token; ``n_known``: those among the
-    training tokens; ``base_score``: log10 probability by smoothed token counts;
-    ``score``: log10 probability of the text by the subword lattice.
+    One row per row of ``df``: its ``key``; ``n_tokens``: words and the closing
+    token; ``n_known``: those among the ``train_tokens`` tokens learnt from;
+    ``base_score``: log10 probability by smoothed token counts; ``score``: log10
+    probability of the text by the subword lattice.
 
     A null or empty text has the closing token alone. Repeated rows are scored
-    each on their own; an empty table has no scores. Tokens that are not among
-    the frequent ones find their counts by a join.
+    each on their own; an empty table has no scores. Each distinct word of the
+    corpus passes the lattice once. The word table stays distributed; only the
+    vocabulary's pieces and the ``FREQUENT_WORDS`` commonest tokens, both of fixed
+    size, pass the driver. Texts find all other tokens by a join.
     """
     spark = df.sparkSession
-    spread = model.tokens + SMOOTHING * (model.distinct + 1)
-    shared = spark.sparkContext.broadcast(
-        ({t: math.log10((n + SMOOTHING) / spread) for t, n in model.frequent.items()}, model.pieces.log_p))
-    log_end, memory = model.log_end, {}
+    shared_root(spark)
+    counts = _count_tokens(df.select(text, learn_from.alias("learn"))).checkpoint()
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    log_p, log_end = _fit(counts, model_file)
+
+    def weigh(batches):
+        pieces = Pieces(log_p)
+        for batch in batches:
+            found = [log_end if word == END else pieces.log_probability(word.decode("utf-8", "replace"))
+                     for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["token", "times", "log_p"])
+
+    spread = math.log10(tokens + SMOOTHING * (distinct + 1))
+    words = (counts.mapInArrow(weigh, "token binary, times long, log_p double")
+             .select("token", (F.col("times") > 0).cast("int").alias("known"),
+                     (F.log10(F.col("times") + SMOOTHING) - spread).alias("base"),
+                     (F.col("log_p") / math.log(10)).alias("own"), "times").checkpoint())
+    common = words.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).collect()
+    frequent = spark.sparkContext.broadcast({bytes(r.token): (r.known, r.base, r.own) for r in common})
 
     def run(batches):
-        frequent, log_p = shared.value
-        pieces, known = Pieces(log_p), memory
+        known = frequent.value
         for batch in blocks(batches):
-            found = {name: [] for name in ("row", "key", "token", "n", "n_tokens", "n_known", "base_score", "score")}
-            add = [column.append for column in found.values()]
-            for row, key_, value in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            sums, rare_rows, rare, times = [], [], [], []
+            for row, value in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = _words(value)
-                total, base, seen = log_end, 0.0, 0
-                for word, n in [*Counter(words).items(), (END, 1)]:
-                    if word != END:
-                        log_word = known.get(word)
-                        if log_word is None:
-                            log_word = known[word] = pieces.log_probability(word.decode("utf-8", "replace"))
-                        total += n * log_word
-                    if word in frequent:
-                        base += n * frequent[word]
-                        seen += n
+                words.append(END)
+                seen = base = own = 0
+                for word, n in Counter(words).items():
+                    found = known.get(word)
+                    if found:
+                        seen, base, own = seen + n * found[0], base + n * found[1], own + n * found[2]
                     else:
-                        for put, x in zip(add, (row, None, word, n, 0, 0, 0.0, 0.0), strict=True):
-                            put(x)
-                # No word holds white space, so this key meets no count.
-                own = (row, key_, b"\n%d" % row, 0, len(words) + 1, seen, base, total / math.log(10))
-                for put, x in zip(add, own, strict=True):
-                    put(x)
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, f.type) for x, f in zip(found.values(), arrow_schema, strict=True)], names=list(found))
-
-    key_type = df.schema[key].dataType.simpleString()
-    schema = (f"row long, key {key_type}, token binary, n long, n_tokens long, n_known long, "
-              "base_score double, score double")
-    arrow_schema = _arrow_schema(schema)
+                        rare_rows.append(row)
+                        rare.append(word)
+                        times.append(n)
+                # No word holds white space, so this token meets none of the table.
+                sums.append((b"\n%d" % row, len(words), seen, base, own))
+            token, *totals = zip(*sums, strict=True)
+            yield _rows(batch.column(0), batch.column(1), token, None, totals)
+            yield _rows(pa.array(rare_rows, pa.int64()), pa.nulls(len(rare), batch.column(1).type), rare, times, None)
+
+    schema = (f"row long, key {df.schema[key].dataType.simpleString()}, token binary, n int, n_tokens long, "
+              "seen long, base_sum double, own_sum double")
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(key), F.col(text)).mapInArrow(run, schema)
-    count = F.coalesce(F.col("times"), F.lit(0))
-    joined = rows.join(model.counts.withColumnRenamed("n", "times"), "token", "left")
-    return joined.groupBy("row").agg(
-        F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + F.col("n") * F.log10((count + SMOOTHING) / spread)).alias("base_score"),
-        F.sum("score").alias("score")).drop("row")
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    return to_arrow_schema(StructType.fromDDL(ddl))
+    total = {name: F.sum(F.coalesce(F.col(whole), F.lit(0)) + F.coalesce(F.col("n") * F.col(each), F.lit(0))).alias(name)
+             for name, whole, each in (("n_known", "seen", "known"), ("base_score", "base_sum", "base"),
+                                       ("score", "own_sum", "own"))}
+    return rows.join(words.drop("times"), "token", "left").groupBy("row").agg(
+        F.max("key").alias(key), F.sum("n_tokens").alias("n_tokens"), total["n_known"],
+        F.lit(tokens).cast("long").alias("train_tokens"), total["base_score"], total["score"]).drop("row")
+
+
+def _rows(row, key, token, times, totals) -> pa.RecordBatch:
+    empty = [pa.nulls(len(token), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+    totals = [pa.array(x, e.type) for x, e in zip(totals, empty, strict=True)] if totals else empty
+    times = pa.nulls(len(token), pa.int32()) if times is None else pa.array(times, pa.int32())
+    return pa.RecordBatch.from_arrays([row, key, pa.array(token, pa.binary()), times, *totals],
+                                      ["row", "key", "token", "n", "n_tokens", "seen", "base_sum", "own_sum"])
 
 
 def held_out(key: str = "doc_id") -> Column:

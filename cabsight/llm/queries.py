@@ -47,10 +47,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of each document, by a model of nine tenths of the documents."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = lattice.train(documents.where(~lattice.held_out()), _tokenizer("piece_bpe_32k.model"))
-    return lattice.score(documents, model).select(
-        "doc_id", lattice.held_out().alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = lattice.score(documents, _tokenizer("piece_bpe_32k.model"), ~lattice.held_out())
+    return scores.select("doc_id", lattice.held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
 
 
 def edited_text_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
