@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabsight.llm.arrow import add_columns
 from cabsight.llm.words import mix, short_texts, split_words, windows
-from cabsight.session import shared_root
+from cabsight.session import fresh_dir
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 6  # finds 99.96 % of pairs with a similarity of 0.75, and more above
@@ -77,19 +77,30 @@ def _described(df: DataFrame, text: str) -> DataFrame:
     return add_columns(df, "n_shingles long, set_a long, set_b long, bands array<long>", compute).drop(text)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a table in the shared folder.
+
+    Each round thus starts from a fresh plan, which keeps the driver's memory small.
+    """
+    path = fresh_dir(df.sparkSession, "near-copies")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: ``node``, ``component``."""
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    edges = _written(edges)
     labels = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("component")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
+    labels = _written(labels)
     while True:
         heard = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("component").alias("heard"))
         new = labels.join(heard, labels.node == heard.a).select("node", F.least("component", "heard").alias("component"),
                                                                F.col("component").alias("old"))
         # A label's own label is nearer to the end of a chain.
         onward = new.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        new = (new.join(onward, "component", "left")
-               .select("node", F.coalesce("next", "component").alias("component"), "old")).checkpoint()
+        new = _written(new.join(onward, "component", "left")
+                       .select("node", F.coalesce("next", "component").alias("component"), "old"))
         if new.where("component != old").isEmpty():
             return new.select("node", "component")
         labels = new.select("node", "component")
@@ -113,25 +124,23 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
     share a key count as one document; a row without a key is kept and has no
     component. An empty table gives an empty result.
     """
-    shared_root(df.sparkSession)
-    described = _described(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").checkpoint()
+    described = _written(_described(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text"))
     filled = described.where((F.col("n_shingles") > 0) & F.col("key").isNotNull())
-    classes = (filled.groupBy("set_a", "set_b").agg(F.min("key").alias("node"), F.first("bands").alias("bands"))
-               .checkpoint())
+    classes = _written(filled.groupBy("set_a", "set_b").agg(F.min("key").alias("node"), F.first("bands").alias("bands")))
     rows = classes.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
-    members = rows.join(shared, "bucket").select("bucket", "node", "hub").checkpoint()
+    members = _written(rows.join(shared, "bucket").select("bucket", "node", "hub"))
     nodes = members.select("node").distinct()
-    sets = _shingles(df.join(nodes, F.col(key) == nodes.node, "left_semi"), key, text).checkpoint()
+    sets = _written(_shingles(df.join(nodes, F.col(key) == nodes.node, "left_semi"), key, text))
 
     votes = members.where("node != hub").groupBy("node", "hub").count()
     pairs = votes.groupBy("node").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     pairs = pairs.select(F.col("hub").alias("a"), F.col("node").alias("b"))
     links, tested, hubs = None, None, 1
     while True:
-        pairs = pairs.checkpoint()
+        pairs = _written(pairs)
         found = _confirmed(pairs, sets, percent)
-        links = (links.unionByName(found) if links else found).checkpoint()
+        links = _written(links.unionByName(found) if links else found)
         tested = tested.unionByName(pairs) if tested else pairs
         groups = _components(links)
         current = members.join(groups, "node", "left").select(
@@ -139,7 +148,7 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
         open_ = (current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("bucket"))
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        left = current.join(open_, "bucket").withColumn("place", place).checkpoint()
+        left = _written(current.join(open_, "bucket").withColumn("place", place))
         if left.where(F.col("place") >= hubs).isEmpty():
             break
         first = left.where(F.col("place") <= hubs).select(
@@ -148,8 +157,8 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
                  .select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
         hubs *= 2
 
-    named = classes.join(groups, "node", "left").select(
-        "set_a", "set_b", F.coalesce("component", "node").alias("component")).checkpoint()
+    named = _written(classes.join(groups, "node", "left").select(
+        "set_a", "set_b", F.coalesce("component", "node").alias("component")))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))
     return (described.drop("bands").join(named, ["set_a", "set_b"], "left")
             .select(F.col("key").alias(key), "n_shingles",
