@@ -49,14 +49,14 @@ def _above(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return np.hstack([np.ones((len(score), 1)), inner, np.zeros((len(score), 1))])
 
 
-def fit(documents: list[np.ndarray], grades: np.ndarray, levels: int, passes: int = 12, rate: float = 0.05,
+def fit(documents: list[np.ndarray], grades: np.ndarray, levels: int, passes: int = 20, rate: float = 0.1,
         decay: float = 1e-4) -> Model:
     """Fit weights and thresholds by adaptive gradient steps over small batches."""
     weights, thresholds = np.zeros(FEATURES), np.linspace(-1, 1, levels - 1)
     squares, threshold_squares = np.full(FEATURES, 1e-6), np.full(levels - 1, 1e-6)
     order = np.random.default_rng(0)
     for _ in range(passes):
-        for batch in np.array_split(order.permutation(len(documents)), len(documents) // 128 + 1):
+        for batch in np.array_split(order.permutation(len(documents)), len(documents) // 64 + 1):
             if not len(batch):
                 continue
             found, counts = np.concatenate([documents[i] for i in batch]), np.array([len(documents[i]) for i in batch])
