@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_TYPE = "decimal(18,2)"
+# Sums of it keep ten more digits, the most that a decimal holds.
+CENTS_TYPE = "decimal(28,2)"
 
 
 def cents(c: Column) -> Column:
-    """The amount rounded half up to cents; NULL, NaN and infinities give NULL."""
-    return c.try_cast(CENTS_TYPE)
+    """The amount rounded half up to cents; NULL, NaN and infinities give NULL.
+
+    An amount of 10^26 or more stops the job rather than counting as nothing.
+    """
+    finite = F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)
+    return F.coalesce(finite.try_cast(CENTS_TYPE), F.when(
+        finite.isNotNull(), F.raise_error(F.concat(F.lit("amount too large: "), c.cast("string"))).cast(CENTS_TYPE)))
 
 
 def cents_or_zero(c: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year hour:minute, e.g. 1/15/2020 9:05 -- the trip file format.
-TRIP_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+TRIP_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def parse_trip_time(c: Column, pattern: str = TRIP_TIME_PATTERN) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabsight.functions.keys import UNKNOWN_BOROUGH
-from cabsight.functions.money import as_money, cents_or_zero, exact_sum, mean_half_up
+from cabsight.functions.money import CENTS_TYPE, as_money, cents_or_zero, exact_sum, mean_half_up
 from cabsight.functions.times import iso_weekday
 from cabsight.operators.quality import DEFAULT_RULES, Rule, label_anomalies
 
@@ -181,7 +181,7 @@ def vendor_daily_summary(flagged: DataFrame) -> DataFrame:
     return (flagged.groupBy("vendor_id", F.to_date("pickup_ts").alias("pickup_date"))
             .agg(_count().alias("complete_trips"),
                  F.count_if(F.col("is_anomaly")).alias("anomalous_trips"),
-                 as_money(F.coalesce(F.sum(clean_total), F.lit(0).cast("decimal(18,2)"))).alias("clean_revenue")))
+                 as_money(F.coalesce(F.sum(clean_total), F.lit(0).cast(CENTS_TYPE))).alias("clean_revenue")))
 
 
 def top_zone_pairs(clean: DataFrame, k: int = 20) -> DataFrame:

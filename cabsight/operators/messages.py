@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabsight.operators.quality import is_complete
 from cabsight.schemas import FLOAT_FIELDS, POSITION_COLUMNS, STRING_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -57,8 +58,14 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
     row even when later filters touch many fields. ``keep_status`` adds
     ``parse_status``: ``null_payload``, ``unparseable`` or ``parsed``.
     """
-    parsed = F.when(is_object_text(F.col("json_str")),
-                    F.from_json(F.col("json_str"), TRIP_SCHEMA, {"mode": "PERMISSIVE"}))
+    # As the only element of an array, text after the object is bad syntax, and
+    # so are single quotes; a second object makes the array longer.
+    listed = F.from_json(F.concat(F.lit("["), F.col("json_str"), F.lit("]")), T.ArrayType(TRIP_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    none = F.struct(F.lit(0).alias("n"), F.lit(None).cast(TRIP_SCHEMA).alias("trip"))
+    parsed = F.aggregate(F.when(is_object_text(F.col("json_str")), listed), none,
+                         lambda seen, trip: F.struct((seen["n"] + 1).alias("n"), trip.alias("trip")),
+                         lambda seen: F.when(seen["n"] == 1, seen["trip"]))
     # The generator yields the parsed struct as one column, so the status and
     # every field below read it without parsing again.
     generated = decoded.select(*POSITION_COLUMNS, "kafka_timestamp", "json_str",

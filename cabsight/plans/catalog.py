@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from cabsight.operators import analytics, dedup, ingest, messages, quality, reports
 from cabsight.operators.zones import conform_zones, fits_broadcast
 from cabsight.plans import jobs
-from cabsight.plans.partitioning import spread_small_input
 from cabsight.plans.trips import TripSets, trip_sets
-from cabsight.schemas import POSITION_COLUMNS, REQUIRED_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
+from cabsight.schemas import POSITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from cabsight.session import fresh_dir
 from cabsight.sources import tables
 
@@ -88,7 +87,7 @@ def anomaly_grand_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the archive and of the complete, clean, joined and anomalies sets, in one pass."""
-    archive = spread_small_input(tables.read_trip_archive(spark, tables_dir), REQUIRED_FIELDS)
+    archive = tables.read_trip_archive(spark, tables_dir)
     zones = tables.read_zone_table(spark, tables_dir)
     rows = quality.flag_anomalies(quality.derive_measures(archive)).withColumn("complete", quality.is_complete())
     # How many zone rows each id has: the join multiplies a trip by these.
@@ -259,7 +258,7 @@ def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFram
 # --------------------------------------------------------------- messages ---
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = spread_small_input(tables.read_trip_messages(spark, tables_dir), POS)
+    raw = tables.read_trip_messages(spark, tables_dir)
     return messages.parse_messages(messages.decode_envelope(raw))
 
 
@@ -342,7 +341,7 @@ def anomaly_labels_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages by fate: null payload, unparseable, incomplete or complete."""
-    return messages.message_fates(spread_small_input(tables.read_trip_messages(spark, tables_dir), POS))
+    return messages.message_fates(tables.read_trip_messages(spark, tables_dir))
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from cabsight.operators.quality import (
     DEFAULT_RULES, Rule, derive_measures, drop_incomplete, flag_anomalies, split_anomalies,
 )
 from cabsight.operators.zones import fits_broadcast, with_zone, with_zones
-from cabsight.plans.partitioning import spread_small_input
-from cabsight.schemas import CLEAN_COLUMNS, REQUIRED_FIELDS
+from cabsight.schemas import CLEAN_COLUMNS
 
 
 def annotate(trips: DataFrame, rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +56,7 @@ class TripSets:
 def trip_sets(trips: DataFrame, zones: DataFrame, rules: list[Rule] = DEFAULT_RULES,
               keep: list[str] | None = None) -> TripSets:
     """Run the quality stage; ``keep`` names extra columns (e.g. message coordinates)."""
-    flagged = annotate(spread_small_input(trips, REQUIRED_FIELDS), rules)
+    flagged = annotate(trips, rules)
     normal, anomalous = split_anomalies(flagged)
     lead = keep or []
     return TripSets(

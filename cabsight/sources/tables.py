@@ -45,18 +45,22 @@ def read_zone_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream; files added later are picked up."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
-
+    """Read a table as a file stream; files added later are picked up.
 
-def stream_folder(spark: SparkSession, folder: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file of a landing folder as a stream of ``name`` rows."""
+    A table stored as a folder of part files streams that folder. A table
+    stored as single files, ``<name>*.parquet``, streams those of ``tables_dir``.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(tables_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any store that Spark reads is a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(folder) and store.getFileStatus(folder).isDirectory()

@@ -97,12 +97,15 @@ def start_trip_stream(messages: DataFrame, zones: DataFrame, base_path: str,
 
 
 def await_queries(queries: dict[str, StreamingQuery]) -> None:
-    """Wait for each query to finish (``availableNow`` runs), raising the first failure."""
-    for q in queries.values():
-        q.awaitTermination()
-        err = q.exception()
-        if err is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed: {err}")
+    """Wait for all queries to finish (``availableNow`` runs); a failure of one stops the others."""
+    running = list(queries.values())
+    while running:
+        for q in running:
+            if q.awaitTermination(1) and q.exception() is not None:
+                for other in running:
+                    other.stop()
+                raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
+        running = [q for q in running if q.isActive or q.exception() is not None]
 
 
 def run_until_any_stops(spark: SparkSession) -> None:

@@ -60,7 +60,7 @@ def test_duration_ignores_daylight_saving(spark):
 
 def test_cents_round_half_up_and_nan_is_null(spark):
     got = one_col(spark, [12.8, 0.125, float("nan"), None, 1e20], money.cents, ddl="v float")
-    assert [None if g is None else float(g) for g in got] == [12.8, 0.13, None, None, None]
+    assert [None if g is None else float(g) for g in got] == [12.8, 0.13, None, None, pytest.approx(1e20, rel=1e-6)]
 
 
 @pytest.mark.parametrize("total,count,expected", [

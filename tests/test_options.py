@@ -1,6 +1,5 @@
-"""Option maps of the topic adapters and triggers, and the small-input spreading rule."""
+"""Option maps of the topic adapters and triggers."""
 
-from cabsight.plans.partitioning import spread_small_input
 from cabsight.sources.kafka import publish_options, topic_source_options
 from cabsight.streaming.trip_stream import trigger_options
 
@@ -24,12 +23,3 @@ def test_triggers():
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_spreading_only_applies_to_inputs_with_few_splits(spark):
-    few = spark.range(0, 1000, numPartitions=1)
-    many = spark.range(0, 1000, numPartitions=64)
-    assert "Exchange" in plan_of(spread_small_input(few, ["id"], min_partitions=8))
-    assert spread_small_input(few, ["id"], min_partitions=8).rdd.getNumPartitions() == 8
-    assert "Exchange" not in plan_of(spread_small_input(many, ["id"], min_partitions=8))
-    assert sorted(r.id for r in spread_small_input(few, ["id"], min_partitions=8).collect()) == list(range(1000))
