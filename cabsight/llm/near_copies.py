@@ -6,9 +6,11 @@ hash evaluation serves two samples. Documents that agree in a whole band of samp
 are candidates, and a link between two of them is confirmed on their full sets.
 
 Documents with equal sets count as one class. Only links that could join two groups
-are tested: first each class with the hub it shares most bands with, then, where a
-bucket still holds several groups, with twice as many hubs in each round, until no
-untested pair of groups is left in any bucket.
+are tested: first each class with the hub it shares most bands with. Texts that have a
+common passage but little else in common fill buckets without being near-copies. So,
+where a bucket still holds several groups, its classes are dealt again, by their rarest
+shingles: two sets as alike as asked must share one of these. There each class is tested
+with ever more of its bucket, until no untested pair of groups is left in any.
 """
 
 from __future__ import annotations
@@ -98,7 +100,7 @@ def _components(links: DataFrame) -> DataFrame:
         new = labels.join(heard, labels.node == heard.a).select("node", F.least("component", "heard").alias("component"),
                                                                F.col("component").alias("old"))
         # A label's own label is nearer to the end of a chain.
-        onward = new.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        onward = new.where("node != component").select(F.col("node").alias("component"), F.col("component").alias("next"))
         new = _written(new.join(onward, "component", "left")
                        .select("node", F.coalesce("next", "component").alias("component"), "old"))
         if new.where("component != old").isEmpty():
@@ -111,7 +113,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(a, "a").join(b, "b")
-            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select(*pairs.columns))
+
+
+def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with the component that their own one now belongs to."""
+    moved = groups.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+    return rows.join(moved, "component", "left").withColumn("component", F.coalesce("_next", "component")).drop("_next")
+
+
+def _mixed(members: DataFrame, *wanted) -> DataFrame:
+    """Members of buckets that hold several components and a row of each ``wanted`` kind."""
+    found = F.min("component") < F.max("component")
+    for kind in wanted:
+        found &= F.bool_or(kind)
+    mixed = members.groupBy("bucket").agg(found.alias("mixed")).where("mixed").select("bucket")
+    return members.join(mixed, "bucket", "left_semi")
+
+
+def _by_rare_shingles(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """One row per node and shingle among its rarest, with the shingle as ``bucket``.
+
+    Sets that share ``percent`` of their union miss at most the rest of their own
+    shingles in each other, so with one more than that many they must meet. The smaller
+    of the two even has the first shared shingle among fewer, and is a ``hub`` there.
+    """
+    rows = nodes.join(sets, "node").select(
+        "node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    seen = _written(rows.groupBy("bucket").agg(F.count("*").alias("seen")).where("seen > 1"))
+    node = Window.partitionBy("node")
+    # Shingles seen once come first in each set, though they need no bucket.
+    place = F.col("n") - F.count("*").over(node) + F.row_number().over(node.orderBy("seen", "bucket"))
+    return (rows.join(seen, "bucket").withColumn("rarity", place)
+            .where(F.col("rarity") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
+            .withColumn("hub", (100 + percent) * (F.col("rarity") - 1) <= (100 - percent) * F.col("n"))
+            .select("bucket", "node", "component", "n", "rarity", "hub"))
 
 
 def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,29 +172,33 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
     votes = members.where("node != hub").groupBy("node", "hub").count()
     pairs = votes.groupBy("node").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub"))
     pairs = pairs.select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links, tested, hubs = None, None, 1
-    while True:
-        pairs = _written(pairs)
-        found = _confirmed(pairs, sets, percent)
-        links = _written(links.unionByName(found) if links else found)
-        tested = tested.unionByName(pairs) if tested else pairs
-        groups = _components(links)
-        current = members.join(groups, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
-        open_ = (current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        left = _written(current.join(open_, "bucket").withColumn("place", place))
-        if left.where(F.col("place") >= hubs).isEmpty():
-            break
-        first = left.where(F.col("place") <= hubs).select(
-            "bucket", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"))
-        pairs = (left.join(first, "bucket").where("place > at and component != of_a")
-                 .select("a", F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
-        hubs *= 2
-
-    named = _written(classes.join(groups, "node", "left").select(
-        "set_a", "set_b", F.coalesce("component", "node").alias("component")))
+    merges = [_components(_confirmed(_written(pairs), sets, percent))]
+    current = _regrouped(members.select("bucket", "node", F.col("node").alias("component")), merges[0])
+    open_nodes = _written(_mixed(current).select("node", "component").distinct())
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("hub"), "node"))
+    left = _written(_by_rare_shingles(open_nodes, sets, percent))
+    left = _written(_mixed(left, F.col("hub")).withColumn("place", place))
+    # If the bucket's shingle is the first that two sets share, they share no more than what follows it.
+    common = 1 + F.least(F.col("n") - F.col("rarity"), F.col("n_a") - F.col("rarity_a"))
+    alike = (100 + percent) * common >= percent * (F.col("n") + F.col("n_a"))
+    tested, hubs = 0, 8
+    while not left.isEmpty():
+        first = left.where(F.col("hub") & F.col("place").between(tested + 1, hubs)).select(
+            "bucket", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"),
+            F.col("n").alias("n_a"), F.col("rarity").alias("rarity_a"))
+        pairs = (left.join(first, "bucket").where("place > at and component != of_a").where(alike)
+                 .select("a", F.col("node").alias("b"), "of_a", F.col("component").alias("of_b")).distinct())
+        found = _written(_confirmed(_written(pairs), sets, percent))
+        if not found.isEmpty():
+            merges.append(_components(found.select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))))
+            left = _regrouped(left, merges[-1])
+        left = _written(_mixed(left, F.col("hub") & (F.col("place") > hubs)))
+        tested, hubs = hubs, 8 * hubs
+
+    named = classes.select("set_a", "set_b", F.col("node").alias("component"))
+    for groups in merges:
+        named = _regrouped(named, groups)
+    named = _written(named)
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))
     return (described.drop("bands").join(named, ["set_a", "set_b"], "left")
             .select(F.col("key").alias(key), "n_shingles",
