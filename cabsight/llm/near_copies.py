@@ -25,6 +25,7 @@ from cabsight.llm.words import mix, short_texts, split_words, windows
 from cabsight.session import fresh_dir
 
 SHINGLE_WORDS = 5
+SALTS = 16  # tasks that may share the numbering of one bucket
 BANDS, ROWS = 40, 6  # finds 99.96 % of pairs with a similarity of 0.75, and more above
 _ORDERS = BANDS * ROWS // 2
 _FACTORS = mix(np.arange(7, 7 + _ORDERS)) | np.uint64(1)
@@ -127,7 +128,8 @@ def _mixed(members: DataFrame, *wanted) -> DataFrame:
     found = F.min("component") < F.max("component")
     for kind in wanted:
         found &= F.bool_or(kind)
-    mixed = members.groupBy("bucket").agg(found.alias("mixed")).where("mixed").select("bucket")
+    # As a table, it lets adaptive execution split the join where a bucket is large.
+    mixed = _written(members.groupBy("bucket").agg(found.alias("mixed")).where("mixed").select("bucket"))
     return members.join(mixed, "bucket", "left_semi")
 
 
@@ -165,7 +167,7 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
     classes = _written(filled.groupBy("set_a", "set_b").agg(F.min("key").alias("node"), F.first("bands").alias("bands")))
     rows = classes.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1")
-    members = _written(rows.join(shared, "bucket").select("bucket", "node", "hub"))
+    members = _written(rows.join(_written(shared), "bucket").select("bucket", "node", "hub"))
     nodes = members.select("node").distinct()
     sets = _written(_shingles(df.join(nodes, F.col(key) == nodes.node, "left_semi"), key, text))
 
@@ -175,18 +177,19 @@ def near_copies(df: DataFrame, percent: int = 75, key: str = "doc_id", text: str
     merges = [_components(_confirmed(_written(pairs), sets, percent))]
     current = _regrouped(members.select("bucket", "node", F.col("node").alias("component")), merges[0])
     open_nodes = _written(_mixed(current).select("node", "component").distinct())
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("hub"), "node"))
+    salt = F.pmod(F.hash("node"), F.lit(SALTS))
+    place = SALTS * F.row_number().over(Window.partitionBy("bucket", salt).orderBy(F.desc("hub"), "node")) + salt
     left = _written(_by_rare_shingles(open_nodes, sets, percent))
-    left = _written(_mixed(left, F.col("hub")).withColumn("place", place))
+    left = _written(_written(_mixed(left, F.col("hub"))).withColumn("place", place))
     # If the bucket's shingle is the first that two sets share, they share no more than what follows it.
     common = 1 + F.least(F.col("n") - F.col("rarity"), F.col("n_a") - F.col("rarity_a"))
     alike = (100 + percent) * common >= percent * (F.col("n") + F.col("n_a"))
-    tested, hubs = 0, 8
+    tested, hubs = 0, 8 * SALTS
     while not left.isEmpty():
         first = left.where(F.col("hub") & F.col("place").between(tested + 1, hubs)).select(
             "bucket", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("place").alias("at"),
             F.col("n").alias("n_a"), F.col("rarity").alias("rarity_a"))
-        pairs = (left.join(first, "bucket").where("place > at and component != of_a").where(alike)
+        pairs = (left.join(first, "bucket").where("(place > at or not hub) and component != of_a").where(alike)
                  .select("a", F.col("node").alias("b"), "of_a", F.col("component").alias("of_b")).distinct())
         found = _written(_confirmed(_written(pairs), sets, percent))
         if not found.isEmpty():

@@ -21,6 +21,8 @@ def _texts():
         for at in random.sample(range(60), i % 4):
             edited[at] = f"edit{i}"
         texts.append(" ".join(edited))
+    # One passage with more or less text of its own behind it: some are near-copies, most just miss.
+    texts += [passage + " " + passage + f" own{i}" * (i % 9) for i in range(27)]
     return texts
 
 
