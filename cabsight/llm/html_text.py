@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabsight.session import fresh_dir
+
 from cabsight.llm.words import mix
 
 REPEATED_TOKENS = 8
@@ -141,8 +143,12 @@ def extract(df: DataFrame, html: str = "html", url: str = "url", main_text: str
     kept = [c for c in df.columns if c.lower() != main_text.lower()]
     rows = df.select(*kept, host.alias("_host"))
     sizes = df.select(host.alias("_host")).groupBy("_host").agg(F.count("*").alias("_pages"))
-    groups = F.pmod(F.xxhash64(url, html), F.ceil(F.col("_pages") / PAGES_PER_GROUP))
-    dealt = rows.join(sizes, "_host").select(*kept, F.xxhash64("_host", groups).alias("_group"))
+    # Only large hosts are dealt out. As a table, their sizes are known before the pages would be shuffled to join them.
+    path = fresh_dir(df.sparkSession, "large-hosts")
+    sizes.where(F.col("_pages") > PAGES_PER_GROUP).write.parquet(path)
+    large = df.sparkSession.read.schema(sizes.schema).parquet(path)
+    groups = F.pmod(F.xxhash64(url, html), F.coalesce(F.ceil(F.col("_pages") / PAGES_PER_GROUP), F.lit(1)))
+    dealt = rows.join(large, "_host", "left").select(*kept, F.xxhash64("_host", groups).alias("_group"))
 
     def run(table: pa.Table) -> pa.Table:
         texts = main_texts([page or "" for page in table[html].to_pylist()])
