@@ -32,6 +32,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end) / F.lit(60.0)
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of the wall-clock hour of a zone-less timestamp."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
 def iso_weekday(ts: Column) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(ts) + F.lit(1)

@@ -15,6 +15,7 @@ from cabsight.functions.keys import UNKNOWN_BOROUGH
 from cabsight.functions.money import CENTS_TYPE, as_money, cents_or_zero, exact_sum, mean_half_up
 from cabsight.functions.times import iso_weekday
 from cabsight.operators.quality import DEFAULT_RULES, Rule, label_anomalies
+from cabsight.operators.skew import join_summary
 
 
 def _count() -> Column:
@@ -265,8 +266,8 @@ def fare_distance_regression(keyed: DataFrame) -> DataFrame:
 def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean and population spread of fare per mile per borough, and trips beyond ``sigmas``.
 
-    A second pass compares each trip with its borough's summary; the summary
-    has one row per borough, so it is broadcast to that pass.
+    A second pass compares each trip with its borough's summary; a borough
+    holding most trips is spread over many tasks.
     """
     rate = (keyed.select(F.col("pu_key").alias("borough"),
                          (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
@@ -274,13 +275,9 @@ def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     stats = rate.groupBy("borough").agg(_count().alias("trip_count"), F.avg("fpm").alias("mean_fare_per_mile"),
                                         F.stddev_pop("fpm").alias("stddev_fare_per_mile"))
     far = (F.abs(F.col("fpm") - F.col("mean_fare_per_mile")) > F.lit(sigmas) * F.col("stddev_fare_per_mile"))
-    # One row per borough key, and borough keys come from the zone table (whose
-    # size was checked) plus Unknown: broadcasting it is bounded. A shuffle join
-    # on so few keys would send each borough's trips to a single task.
-    summary = F.broadcast(stats)
     # The statistics ride along as grouping columns, so no second join (and no
     # third scan) is needed to put them next to the count.
-    return (rate.join(summary, "borough")
+    return (join_summary(rate, stats, ["borough"], ["fpm"])
             .groupBy("borough", "trip_count", "mean_fare_per_mile", "stddev_fare_per_mile")
             .agg(F.count_if(far).alias("outlier_count")))
 

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabsight.operators.quality import is_complete
+from cabsight.operators.skew import join_summary
 from cabsight.schemas import FLOAT_FIELDS, POSITION_COLUMNS, STRING_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
 
 # A payload must be one JSON object and nothing after it.
 _OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 # Spark reads the quoted words NaN / Infinity as numbers; the message format
 # only allows the bare tokens, so a quoted one is treated as a wrong type.
-_QUOTED_SPECIAL = r'"\s*:\s*"[+-]?(?:NaN|Infinity|Inf)"'
-# Text of a JSON number, boolean, object or array (what a non-string member becomes).
-_NON_STRING_TEXT = r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$|^(?:true|false)$|^[\[{]"
+_QUOTED_SPECIAL = r'"\s*:\s*"[+-]?(?:NaN|Infinity|INF|Inf)"'
+# Text of a JSON number, bare special word, boolean, object or array (what a non-string member becomes).
+_NON_STRING_TEXT = (r"^-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+                    r"|^(?:true|false|NaN|[+-]?(?:Infinity|INF))$|^[\[{]")
 # Float fields whose value to_json wrote as a quoted special word.
 _QUOTED_SPECIAL_MEMBER = (
     r'(?<!\\)("(?:' + "|".join(FLOAT_FIELDS) + r')":)"(NaN|Infinity|-Infinity)"'
@@ -33,13 +35,14 @@ def encode_messages(trips: DataFrame, keep: list[str] | None = None) -> DataFram
     return trips.select(*(keep or []), encode_payload().alias("payload"))
 
 
-def decode_envelope(messages: DataFrame) -> DataFrame:
+def decode_envelope(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Payload bytes to UTF-8 text (invalid sequences become U+FFFD) and the broker time.
 
-    Message coordinates are carried along; every message keeps its own row.
+    Message coordinates and the ``keep`` columns are carried along; every message keeps its own row.
     """
     return messages.select(
         *POSITION_COLUMNS,
+        *(keep or []),
         F.make_valid_utf8(F.col("payload").cast("string")).alias("json_str"),
         F.col("broker_ts").alias("kafka_timestamp"),
     )
@@ -49,15 +52,18 @@ def is_object_text(json_str: Column) -> Column:
     return json_str.isNotNull() & json_str.rlike(_OBJECT_TEXT)
 
 
-def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
+def parse_messages(decoded: DataFrame, keep_status: bool = False,
+                   keep: list[str] | None = None) -> DataFrame:
     """Apply the fixed 18-field schema to ``json_str``; never fails on a bad message.
 
     A payload that is not one complete JSON object yields a row of NULL fields.
     A member of the wrong JSON type (a quoted number, say) is NULL on its own.
     The struct is expanded through a generator so the JSON is parsed once per
     row even when later filters touch many fields. ``keep_status`` adds
-    ``parse_status``: ``null_payload``, ``unparseable`` or ``parsed``.
+    ``parse_status``: ``null_payload``, ``unparseable`` or ``parsed``. ``keep`` names further
+    columns of ``decoded`` to carry along.
     """
+    lead = [*POSITION_COLUMNS, *(keep or [])]
     # As the only element of an array, text after the object is bad syntax, and
     # so are single quotes; a second object makes the array longer.
     listed = F.from_json(F.concat(F.lit("["), F.col("json_str"), F.lit("]")), T.ArrayType(TRIP_SCHEMA),
@@ -68,14 +74,14 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
                          lambda seen: F.when(seen["n"] == 1, seen["trip"]))
     # The generator yields the parsed struct as one column, so the status and
     # every field below read it without parsing again.
-    generated = decoded.select(*POSITION_COLUMNS, "kafka_timestamp", "json_str",
+    generated = decoded.select(*lead, "kafka_timestamp", "json_str",
                                F.inline(F.array(F.struct(parsed.alias("_trip")))))
     extra = [F.col("json_str")]
     if keep_status:
         extra.append(F.when(F.col("json_str").isNull(), F.lit("null_payload"))
                      .when(F.col("_trip").isNull(), F.lit("unparseable"))
                      .otherwise(F.lit("parsed")).alias("parse_status"))
-    out = generated.select(*POSITION_COLUMNS, "kafka_timestamp", *extra,
+    out = generated.select(*lead, "kafka_timestamp", *extra,
                            *[F.col("_trip")[c].alias(c) for c in TRIP_COLUMNS])
     fixes = {}
     for name in FLOAT_FIELDS:
@@ -91,7 +97,7 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False) -> DataFrame:
         quoted = F.col("json_str").rlike('"' + name + r'"\s*:\s*"')
         fixes[name] = F.when(c.rlike(_NON_STRING_TEXT) & ~quoted, F.lit(None).cast("string")).otherwise(c)
     out = out.withColumns(fixes)
-    cols = [*POSITION_COLUMNS, *TRIP_COLUMNS, "kafka_timestamp"]
+    cols = [*lead, *TRIP_COLUMNS, "kafka_timestamp"]
     if keep_status:
         cols.append("parse_status")
     return out.select(*cols)
@@ -128,18 +134,21 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 
     Messages are ordered by broker time, partition, offset. Copies are found by
     grouping on a SHA-256 digest of the payload: the partial aggregate keeps
-    one candidate per digest and task, so a payload repeated across a third of
-    the topic still spreads over all tasks, and only 32-byte keys shuffle.
+    one candidate per digest and task, and only 32-byte keys shuffle. Only
+    digests seen twice are joined back, and the copies of each are spread over
+    many tasks, so a payload may be repeated across a third of the topic.
     """
     keyed = (messages.filter(F.col("payload").isNotNull())
              .select("topic_partition", "message_offset", "broker_ts",
                      message_digest(F.col("payload")).alias("digest")))
     first = (keyed.groupBy("digest")
-             .agg(F.min(F.struct("broker_ts", "topic_partition", "message_offset")).alias("first"))
+             .agg(F.min(F.struct("broker_ts", "topic_partition", "message_offset")).alias("first"),
+                  F.count(F.lit(1)).alias("copies"))
+             .filter(F.col("copies") > 1)
              .select("digest",
                      F.col("first.topic_partition").alias("first_partition"),
                      F.col("first.message_offset").alias("first_offset")))
-    return (keyed.join(first, "digest")
+    return (join_summary(keyed, first, ["digest"], POSITION_COLUMNS)
             .filter((F.col("topic_partition") != F.col("first_partition"))
                     | (F.col("message_offset") != F.col("first_offset")))
             .select("topic_partition", "message_offset", "first_partition", "first_offset"))

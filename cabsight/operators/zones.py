@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after counting it.
-
-    Above the bound the plain DataFrame is returned and the optimizer plans a
-    shuffle join, with adaptive skew handling for hot keys.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
-
 def conform_zones(zone_table: DataFrame) -> DataFrame:
     """Rename the zone table for the joins: zone_location_id, borough, zone_name, service_zone."""
     return zone_table.select(
@@ -33,6 +24,25 @@ def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+def zone_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Zone ids that only one delivery has, or whose borough or name differs between the two.
+
+    Text is compared exactly and NULL equals NULL. ``change`` is ``added``,
+    ``removed`` or ``changed``.
+    """
+    def side(zones: DataFrame, prefix: str) -> DataFrame:
+        return zones.select("location_id", F.col("borough").alias(f"{prefix}_borough"),
+                            F.col("zone").alias(f"{prefix}_zone"), F.lit(True).alias(f"_{prefix}"))
+
+    both = side(earlier, "old").join(side(later, "new"), "location_id", "full")
+    same = (F.col("old_borough").eqNullSafe(F.col("new_borough"))
+            & F.col("old_zone").eqNullSafe(F.col("new_zone")))
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~same, "changed"))
+    return (both.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select("location_id", "change", "old_borough", "new_borough", "old_zone", "new_zone"))
+
+
 def _zone_side(zones: DataFrame, role: str, broadcast: bool) -> DataFrame:
     side = conform_zones(zones).select(
         F.col("zone_location_id").alias(f"_{role}_zone_id"),

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.operators import analytics, dedup, ingest, messages, quality, reports
-from cabsight.operators.zones import conform_zones, fits_broadcast
+from cabsight.operators import analytics, arrivals, dedup, ingest, messages, movements, quality, reports
+from cabsight.operators.zones import conform_zones, fits_broadcast, zone_changes
 from cabsight.plans import jobs
 from cabsight.plans.trips import TripSets, trip_sets
 from cabsight.schemas import POSITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -255,8 +255,40 @@ def write_trips_by_pickup_date(spark: SparkSession, tables_dir: str) -> DataFram
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def zone_hour_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cabs leaving and reaching each zone per hour."""
+    return movements.zone_hour_balance(archive_sets(spark, tables_dir).clean)
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at once, and the minutes driven, per hour."""
+    return movements.peak_trips_under_way(archive_sets(spark, tables_dir).clean)
+
+
+def zone_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones added, removed, renamed or moved by the later delivery of the zone lookup."""
+    return zone_changes(tables.read_zone_table(spark, tables_dir),
+                        tables.read_table(spark, tables_dir, "zone_update"))
+
+
 # --------------------------------------------------------------- messages ---
 
+def _live_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = tables.read_table(spark, tables_dir, "live_messages")
+    parsed = messages.parse_messages(messages.decode_envelope(raw))
+    return trip_sets(parsed, tables.read_zone_table(spark, tables_dir)).clean
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each pickup date's trips and revenue grow as late messages arrive."""
+    return arrivals.revenue_restatements(_live_clean(spark, tables_dir))
+
+
+def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that reach the topic more than a day after their pickup, per pickup date."""
+    return arrivals.late_arrivals_by_day(_live_clean(spark, tables_dir))
+
+
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = tables.read_trip_messages(spark, tables_dir)
     return messages.parse_messages(messages.decode_envelope(raw))

@@ -7,7 +7,6 @@ instants are unambiguous.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,13 +42,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, written reports and lineage cuts go below it. When the
-    session names none (a local run), a fresh folder is made and registered as
-    the session's checkpoint folder, so later calls agree on it.
+    session names none, a local run gets a fresh folder, registered as the session's
+    checkpoint folder so that later calls agree on it; on a cluster, whose machines
+    would each write to a disk of their own, that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="cabsight-")
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -59,12 +61,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path below the shared root for one run of a job."""
     root = shared_root(spark).rstrip("/")
     return f"{root}/cabsight/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths, else ``None``."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -1,4 +1,4 @@
-"""The four input tables, read by name from a folder of Parquet files.
+"""The input tables, read by name from a folder of Parquet files.
 
 Every reader passes an explicit schema, so no job infers types and an empty or
 missing column fails loudly at planning time instead of mid-run.
@@ -15,6 +15,8 @@ TABLE_SCHEMAS = {
     "trip_messages": schemas.MESSAGE_TABLE_SCHEMA,
     "trip_archive": schemas.ARCHIVE_SCHEMA,
     "zone_lookup": schemas.ZONE_TABLE_SCHEMA,
+    "zone_update": schemas.ZONE_TABLE_SCHEMA,
+    "live_messages": schemas.MESSAGE_TABLE_SCHEMA,
 }
 
 
@@ -23,7 +25,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of ``trip_lines``, ``trip_messages``, ``trip_archive``, ``zone_lookup``."""
+    """Read one of the tables in ``TABLE_SCHEMAS``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
@@ -54,12 +56,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(tables_dir, name)
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path of any store that Spark reads is a folder."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
