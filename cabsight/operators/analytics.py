@@ -270,7 +270,7 @@ def fare_outlier_scores(keyed: DataFrame, sigmas: float = 3.0) -> DataFrame:
     holding most trips is spread over many tasks.
     """
     rate = (keyed.select(F.col("pu_key").alias("borough"),
-                         (F.col("fare_amount").cast("double") / F.col("trip_distance").cast("double"))
+                         F.try_divide(F.col("fare_amount").cast("double"), F.col("trip_distance").cast("double"))
                          .alias("fpm")))
     stats = rate.groupBy("borough").agg(_count().alias("trip_count"), F.avg("fpm").alias("mean_fare_per_mile"),
                                         F.stddev_pop("fpm").alias("stddev_fare_per_mile"))
