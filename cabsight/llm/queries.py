@@ -91,11 +91,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
-def quality_model(spark: SparkSession, tables_dir: str) -> quality.Model:
-    """A model of the rated documents: toxic ones have grade 0, poor ones 1, good ones 2."""
+def quality_model(spark: SparkSession, tables_dir: str, sample: int = 20_000) -> quality.Model:
+    """A model of at most ``sample`` rated documents: toxic ones have grade 0, poor ones 1, good ones 2."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     labels = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
-    return quality.train(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"), 3)
+    # The sample is chosen before the texts are read, so they need no shuffle.
+    chosen = labels.where(F.col("grade").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return quality.train(documents.join(F.broadcast(chosen), "doc_id"), 3, sample)
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
