@@ -34,14 +34,14 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing.pack(documents, _tokenizer("byte_bpe_50k.tiktoken"), end_id=1, length=2048).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """The documents' token ids, cut into pieces of training sequences of 2048 tokens."""
+    return packing.pack(documents, _tokenizer("byte_bpe_50k.tiktoken"), end_id=1, length=2048)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table ``documents`` as pieces of training sequences."""
-    return packed(_table(spark, tables_dir, "documents"))
+    """Where each piece of each document lies in training sequences, with a checksum of its token ids."""
+    return packed(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

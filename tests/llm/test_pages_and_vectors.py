@@ -55,5 +55,6 @@ def test_pipeline_packs_the_documents_it_keeps(spark, sf0001):
     kept = set(pieces.doc_id)
     assert kept < {r.doc_id for r in documents.select("doc_id").collect()}
     assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first()).all()
+    assert (pieces.ids.map(len) == 4 * pieces.length).all()
     toxic = {r.doc_id for r in spark.read.parquet(f"{sf0001}/labels.parquet").where("toxic = 1").collect()}
     assert not kept & toxic
