@@ -1,9 +1,8 @@
-"""Extract the main text of web pages, with a suffix array over each host's pages.
+"""Extract the main text of web pages from their markup and from what a host's pages share.
 
-The token streams of a host's pages are joined and their suffixes sorted. A long
-run of tokens that also occurs in another page of the host is boilerplate, unless
-it stands inside an article: articles may quote each other. What markup itself
-names as menu, footer, advert or the like is removed also where it is unique.
+What markup itself names as menu, footer, advert or the like is removed. A long run of
+tokens that also occurs in another page of the host is boilerplate, unless it stands
+inside an article: articles may quote each other.
 """
 
 from __future__ import annotations
@@ -17,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabsight.llm.words import mix
+from cabsight.llm.arrow import add_columns, blocks, texts
+from cabsight.llm.words import split_words, windows
 from cabsight.session import fresh_dir
 
 REPEATED_TOKENS = 8
-PAGES_PER_GROUP = 500
+HOST_SLOTS = 1024  # hosts are told apart this finely when those without text to compare are left out
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
@@ -81,77 +81,102 @@ def blocks_of(html: str) -> list[Block]:
     return found
 
 
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray, length: int = REPEATED_TOKENS) -> np.ndarray:
-    """Which tokens lie in a run of ``length`` tokens that another page also holds.
-
-    ``tokens`` are numbers, in page order. Suffixes are ranked by their first 1,
-    2, 4, ... tokens until ``length`` (a power of two) are sorted.
-    """
-    covered = np.zeros(len(tokens), bool)
-    if len(tokens) < length:
-        return covered
-    rank, size = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while size < length:
-        following = np.full(len(rank), -1)
-        following[:-size] = np.where(pages[size:] == pages[:-size], rank[size:], -1)
-        rank = np.unique(rank * (len(rank) + 1) + following + 1, return_inverse=True)[1]
-        size *= 2
-    whole = np.zeros(len(rank), bool)
-    whole[:len(rank) - length + 1] = pages[length - 1:] == pages[:len(rank) - length + 1]
-    suffixes = np.lexsort((pages, rank))
-    runs = np.flatnonzero(np.diff(rank[suffixes], prepend=-1))
-    first, last = pages[suffixes[runs]], pages[suffixes[np.r_[runs[1:], len(rank)] - 1]]
-    starts = np.flatnonzero(whole & (first != last)[rank])
-    steps = np.zeros(len(rank) + 1, np.int64)
-    steps[starts] += 1
-    steps[starts + length] -= 1
-    return np.cumsum(steps[:-1]) > 0
-
-
-def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each of a host's pages."""
-    blocks = [blocks_of(page) for page in pages]
-    words = [block.text.split(" ") for page in blocks for block in page]
-    numbers: dict[str, int] = {}
-    tokens = np.array([numbers.setdefault(w, len(numbers)) for block in words for w in block], np.int64)
-    page_of = np.repeat(np.arange(len(pages)), [sum(len(b.text.split(" ")) for b in page) for page in blocks])
-    unique = np.split(~repeated_tokens(tokens, page_of), np.cumsum([len(w) for w in words])[:-1]) if words else []
-    texts, i = [], 0
-    for page in blocks:
-        kept = []
-        for block in page:
-            if block.article and not block.aside:
-                kept.append(block.text)
-            elif not block.aside:
-                kept += [w for w, alone in zip(words[i], unique[i].tolist(), strict=True) if alone]
-            i += 1
-        texts.append(" ".join(kept))
-    return texts
+def _runs(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each run of ``REPEATED_TOKENS`` tokens, index of its first token, and number of tokens per page."""
+    words = split_words(pa.array([" ".join(block.text for block in page) for page in pages], pa.string()))
+    runs, at = windows(words.hashes, words.counts, REPEATED_TOKENS)
+    return runs.view(np.int64), at, words.counts
+
+
+def _is_loose(block: Block) -> bool:
+    return not (block.article or block.aside)
+
+
+def _loose_runs(rows: DataFrame) -> DataFrame:
+    """Runs with a token outside articles and named elements: ``host``, ``run``, ``row``."""
+    def find(batches):
+        for batch in blocks(batches):
+            pages = [blocks_of(page) for page in texts(batch, "html")]
+            own = np.flatnonzero([any(map(_is_loose, page)) for page in pages])
+            if not len(own):
+                continue
+            pages = [pages[i] for i in own]
+            runs, at, counts = _runs(pages)
+            loose = [_is_loose(block) for page in pages for block in page for _ in block.text.split(" ")]
+            before = np.cumsum([0, *loose])
+            touched = before[at + REPEATED_TOKENS] > before[at]
+            source = pa.array(np.repeat(own, counts)[at[touched]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(source), pa.array(runs[touched]), batch.column(1).take(source)],
+                names=["host", "run", "row"])
+
+    return rows.select("host", "row", "html").mapInArrow(find, "host long, run long, row long").distinct()
+
+
+def _shared_runs(rows: DataFrame) -> DataFrame:
+    """Runs that different pages of a host hold: ``host``, ``run``."""
+    def find(batches):
+        for batch in blocks(batches):
+            pages = [blocks_of(page) for page in texts(batch, "html")]
+            runs, at, counts = _runs(pages)
+            source = np.repeat(np.arange(len(pages)), counts)[at]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(source)), pa.array(runs), batch.column(1).take(pa.array(source))],
+                names=["host", "run", "page"])
+
+    found = rows.select("host", "row", "html").mapInArrow(find, "host long, run long, page long")
+    ends = found.groupBy("host", "run").agg(F.min("page").alias("least"), F.max("page").alias("greatest"))
+    return ends.where("least < greatest").select("host", "run")
+
+
+def _main_text(page: list[Block], shared: list[int] | None) -> str:
+    """The page's text without named elements and, outside articles, without the ``shared`` runs."""
+    if not shared:
+        return " ".join(block.text for block in page if not block.aside)
+    runs, at, counts = _runs([page])
+    starts = at[np.isin(runs, shared)]
+    covered = np.zeros(counts[0], bool)
+    for i in range(REPEATED_TOKENS):
+        covered[starts + i] = True
+    kept, i = [], 0
+    for block in page:
+        words = block.text.split(" ")
+        if _is_loose(block):
+            kept += [w for w, gone in zip(words, covered[i:i + len(words)].tolist(), strict=True) if not gone]
+        elif not block.aside:
+            kept.append(block.text)
+        i += len(words)
+    return " ".join(kept)
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a table: joins then know its size and can split a common run."""
+    path = fresh_dir(df.sparkSession, "page-runs")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def extract(df: DataFrame, html: str = "html", url: str = "url", main_text: str = "main_text") -> DataFrame:
     """Add ``main_text``, the text of each page without markup and boilerplate.
 
-    Pages are compared with others of their host, the part of ``url`` between
-    ``//`` and the next ``/``; pages without a url form one host. A large host is
-    dealt over groups of about ``PAGES_PER_GROUP`` pages. A null or empty page, or
-    one without main text, gives an empty text; repeated pages each keep their
-    articles. An existing column named ``main_text`` is replaced.
+    Pages are compared with all others of their host, the part of ``url`` between
+    ``//`` and the next ``/``; pages without a url form one host. Rows with the same
+    html count as one page. A null or empty page, or one without main text, gives an empty text. An existing column named
+    ``main_text`` is replaced.
     """
-    host = F.coalesce(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1), F.lit(""))
-    kept = [c for c in df.columns if c.lower() != main_text.lower()]
-    rows = df.select(*kept, host.alias("_host"))
-    sizes = df.select(host.alias("_host")).groupBy("_host").agg(F.count("*").alias("_pages"))
-    # Only large hosts are dealt out. As a table, their sizes are known before the pages would be shuffled to join them.
-    path = fresh_dir(df.sparkSession, "large-hosts")
-    sizes.where(F.col("_pages") > PAGES_PER_GROUP).write.parquet(path)
-    large = df.sparkSession.read.schema(sizes.schema).parquet(path)
-    groups = F.pmod(F.xxhash64(url, html), F.coalesce(F.ceil(F.col("_pages") / PAGES_PER_GROUP), F.lit(1)))
-    dealt = rows.join(large, "_host", "left").select(*kept, F.xxhash64("_host", groups).alias("_group"))
-
-    def run(table: pa.Table) -> pa.Table:
-        texts = main_texts([page or "" for page in table[html].to_pylist()])
-        return table.drop_columns("_group").append_column(main_text, pa.array(texts, pa.string()))
-
-    schema = df.select(*kept, F.lit("").alias(main_text)).schema
-    return dealt.groupBy("_group").applyInArrow(run, schema)
+    host = F.xxhash64(F.coalesce(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1), F.lit("")))
+    row = F.xxhash64(host, html)
+    rows = df.select(host.alias("host"), row.alias("row"), F.col(html).alias("html"))
+    loose = _written(_loose_runs(rows))
+    slot = F.pmod("host", F.lit(HOST_SLOTS))
+    slots = [r[0] for r in loose.select(slot).distinct().collect()]
+    shared = _written(_shared_runs(rows.where(slot.isin(slots))))
+    removed = _written(loose.join(shared, ["host", "run"]).groupBy(F.col("row").alias("_row"))
+                       .agg(F.collect_list("run").alias("_shared")))
+
+    def compute(batch):
+        shared = batch.column(batch.schema.get_field_index("_shared")).to_pylist()
+        return [[_main_text(blocks_of(page), own) for page, own in zip(texts(batch, html), shared, strict=True)]]
+
+    joined = df.withColumn("_row", row).join(removed, "_row", "left")
+    return add_columns(joined, f"`{main_text}` string", compute).drop("_row", "_shared")

@@ -26,6 +26,18 @@ def test_main_text_of_a_host(spark):
     assert html_text.extract(table.limit(0)).count() == 0
 
 
+def _texts(spark, pages):
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r.page_id: r.main_text for r in html_text.extract(table).collect()}
+
+
+def test_text_that_two_pages_of_a_large_host_share(spark):
+    notice = lambda i: " ".join(f"notice{i}word{j}" for j in range(8))
+    pages = [(i, f"http://a.example/{i}", f"<p>Own {i}</p><p>{notice(i % 600)}</p>") for i in range(1200)]
+    pages.append((1200, "http://b.example/", f"<p>{notice(0)}</p>"))
+    assert _texts(spark, pages) == {i: f"Own {i}" for i in range(1200)} | {1200: notice(0)}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random = np.random.default_rng(7)
     data = random.normal(size=(400, 16)).astype(np.float32)
