@@ -8,6 +8,7 @@ inside an article: articles may quote each other.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -92,6 +93,12 @@ def _is_loose(block: Block) -> bool:
     return not (block.article or block.aside)
 
 
+def _identity(page: list[Block]) -> int:
+    """Equal for pages with the same text, whatever menus or adverts stand around it."""
+    text = "\n".join(block.text for block in page if not block.aside)
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _loose_runs(rows: DataFrame) -> DataFrame:
     """Runs with a token outside articles and named elements: ``host``, ``run``, ``row``."""
     def find(batches):
@@ -120,11 +127,12 @@ def _shared_runs(rows: DataFrame) -> DataFrame:
             pages = [blocks_of(page) for page in texts(batch, "html")]
             runs, at, counts = _runs(pages)
             source = np.repeat(np.arange(len(pages)), counts)[at]
+            identities = np.array([_identity(page) for page in pages], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(source)), pa.array(runs), batch.column(1).take(pa.array(source))],
+                [batch.column(0).take(pa.array(source)), pa.array(runs), pa.array(identities[source])],
                 names=["host", "run", "page"])
 
-    found = rows.select("host", "row", "html").mapInArrow(find, "host long, run long, page long")
+    found = rows.select("host", "html").mapInArrow(find, "host long, run long, page long")
     ends = found.groupBy("host", "run").agg(F.min("page").alias("least"), F.max("page").alias("greatest"))
     return ends.where("least < greatest").select("host", "run")
 
@@ -161,7 +169,8 @@ def extract(df: DataFrame, html: str = "html", url: str = "url", main_text: str
 
     Pages are compared with all others of their host, the part of ``url`` between
     ``//`` and the next ``/``; pages without a url form one host. Rows with the same
-    html count as one page. A null or empty page, or one without main text, gives an empty text. An existing column named
+    text count as one page, so a page given twice keeps its text. A null or empty
+    page, or one without main text, gives an empty text. An existing column named
     ``main_text`` is replaced.
     """
     host = F.xxhash64(F.coalesce(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1), F.lit("")))

@@ -38,6 +38,16 @@ def test_text_that_two_pages_of_a_large_host_share(spark):
     assert _texts(spark, pages) == {i: f"Own {i}" for i in range(1200)} | {1200: notice(0)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story = "A story without an article element that is told under two addresses of one host."
+    page = f"<div>{story}</div><p>{FOOTER}</p>"
+    pages = [(1, "http://a.example/1", page), (2, "http://a.example/1", page),
+             (3, "http://a.example/2", f"<nav>Two</nav>{page}"), (4, "http://b.example/", page)]
+    assert _texts(spark, pages) == dict.fromkeys(range(1, 5), f"{story} {FOOTER}")
+    other = (5, "http://a.example/3", f"<p>Other</p><p>{FOOTER}</p>")
+    assert _texts(spark, [*pages, other]) == {1: story, 2: story, 3: story, 4: f"{story} {FOOTER}", 5: "Other"}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random = np.random.default_rng(7)
     data = random.normal(size=(400, 16)).astype(np.float32)
