@@ -8,6 +8,7 @@ inside an article: articles may quote each other.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -33,10 +34,14 @@ _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd label mark q s sam
 _NESTED = frozenset("article main nav header footer aside form div section ul ol table dialog figure".split())
 _MAIN = frozenset(["article", "main"])
 _ASIDE = frozenset("nav footer aside form dialog".split())
-_NAMED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"
-    r"footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)(?![a-z])",
-    re.I)
+_NAMES = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
+          r"promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)")
+_NAMED = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z]){_NAMES}(?![a-z])", re.I)
+# Sections that may hold articles of their own. Names like has-sidebar or no-comments describe a layout instead.
+_SECTIONS = frozenset("nav footer aside".split())
+_SECTION = re.compile(
+    rf"(?:class|id|role)\s*=\s*(?:[\"']\s*{_NAMES}\s*[\"']|{_NAMES}(?=[\s/]|\Z)|[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!no-)"
+    r"(?<!with-)(?<!without-)(?:comments?|related)(?![a-z]|-(?:open|closed|on|off|enabled|disabled)))", re.I)
 
 
 class Block(NamedTuple):
@@ -45,20 +50,42 @@ class Block(NamedTuple):
     aside: bool  # inside an element that markup names as no main text
 
 
+class _Element(NamedTuple):
+    name: str = ""
+    main: bool = False  # it is or lies in an article or main element
+    article: int = 0  # number of the outermost article around it
+    section: bool = False  # it is or lies in a section that may hold articles of its own
+    asides: tuple[int, ...] = ()  # numbers of the elements around it, itself included, that are named as no main text
+
+
+def _wrappers(holders: dict[int, _Element], found: list[tuple[str, _Element]]) -> set[int]:
+    """Elements named as no main text that hold the page's main element or its longest article."""
+    if not any(e.asides for e in holders.values()):
+        return set()
+    sizes = Counter()
+    for text, element in found:
+        if element.article and element.asides == holders[element.article].asides:
+            sizes[element.article] += len(text)
+    wrappers = {a for e in holders.values() if e.name == "main" for a in e.asides}
+    articles = [n for n, e in holders.items() if e.name == "article" and not e.section]
+    return wrappers.union(holders[max(articles, key=sizes.__getitem__)].asides if articles else ())
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks of text in order, with white space reduced to single spaces."""
-    found: list[Block] = []
+    found: list[tuple[str, _Element]] = []
     text: list[str] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_ = [_Element()]
+    holders: dict[int, _Element] = {}  # main elements and outermost articles
 
     def close():
         words = unescape("".join(text)).split()
         if words:
-            found.append(Block(" ".join(words), *open_[-1][1:]))
+            found.append((" ".join(words), open_[-1]))
         text.clear()
 
     at = 0
-    for part in _PART.finditer(html):
+    for number, part in enumerate(_PART.finditer(html), 1):
         text.append(html[at:part.start()])
         at = part.end()
         name = (part[3] or "").lower()
@@ -68,18 +95,24 @@ def blocks_of(html: str) -> list[Block]:
         if name not in _NESTED:
             continue
         if part[2]:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == name), None)
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].name == name), None)
             if depth:
                 del open_[depth:]
         else:
-            _, article, aside = open_[-1]
-            article = article or name in _MAIN
-            aside = aside or name in _ASIDE or (name == "header" and not article) or (
-                name not in _MAIN and bool(_NAMED.search(part[4])))
-            open_.append((name, article, aside))
+            _, main, article, section, asides = open_[-1]
+            main = main or name in _MAIN
+            named = name not in _MAIN and bool(_NAMED.search(part[4]))
+            if named or name in _ASIDE or (name == "header" and not main):
+                asides += (number,)
+                section = section or name in _SECTIONS or (named and bool(_SECTION.search(part[4])))
+            outermost = name == "article" and not article
+            open_.append(_Element(name, main, number if outermost else article, section, asides))
+            if outermost or name == "main":
+                holders[number] = open_[-1]
     text.append(html[at:])
     close()
-    return found
+    wrappers = _wrappers(holders, found)
+    return [Block(text, e.main, not wrappers.issuperset(e.asides)) for text, e in found]
 
 
 def _runs(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -48,6 +48,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert _texts(spark, [*pages, other]) == {1: story, 2: story, 3: story, 4: f"{story} {FOOTER}", 5: "Other"}
 
 
+def test_wrappers_of_the_main_text_are_no_asides():
+    def kept(html):
+        return [b.text for b in html_text.blocks_of(html) if not b.aside]
+
+    comments = "<section id='comments'><article>A comment longer than the story</article></section>"
+    beside = "<div class='sidebar'>Side</div><nav>Menu</nav>"
+    for tag in ("div class='layout has-sidebar'", "form", "div class='no-comments'"):
+        for main in ("article", "main"):
+            end = tag.split()[0]
+            assert kept(f"<{tag}>{beside}<{main}>Story</{main}>{comments}</{end}>") == ["Story"]
+            assert kept(f"<main><{tag}><article>Story{comments}</article></{end}></main>") == ["Story"]
+    assert kept(f"<p>Story</p>{comments}") == ["Story"]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random = np.random.default_rng(7)
     data = random.normal(size=(400, 16)).astype(np.float32)
