@@ -26,7 +26,9 @@ from cabsight.session import fresh_dir
 
 SHINGLE_WORDS = 5
 SALTS = 16  # tasks that may share the numbering of one bucket
-BANDS, ROWS = 40, 6  # finds 99.96 % of pairs with a similarity of 0.75, and more above
+# Finds at least 99.96 % of pairs with a similarity of 0.75, and more above. Sets that share 3 of 4 shingles are the
+# hardest: the least and the greatest of few shingles are far from independent.
+BANDS, ROWS = 60, 6
 _ORDERS = BANDS * ROWS // 2
 _FACTORS = mix(np.arange(7, 7 + _ORDERS)) | np.uint64(1)
 _OFFSETS = mix(np.arange(5007, 5007 + _ORDERS))

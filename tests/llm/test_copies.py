@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabsight.llm import near_copies, repeats
@@ -64,6 +66,17 @@ def test_near_copies_equal_brute_force(spark, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in texts}
 
 
+def test_short_near_copies_share_a_band():
+    missed, pairs, rounds = 0, 10_000, 5
+    for k in range(rounds):
+        whole = [" ".join(f"w{k}x{i}x{j}" for j in range(8)) for i in range(pairs)]
+        hashes, counts = near_copies.shingle_sets(pa.array(whole + [text.rpartition(" ")[0] for text in whole]))
+        assert set(counts[:pairs]) == {4} and set(counts[pairs:]) == {3}
+        keys = near_copies._band_keys(hashes, np.cumsum(counts) - counts)
+        missed += int((keys[:pairs] != keys[pairs:]).all(axis=1).sum())
+    assert missed <= 0.0004 * pairs * rounds
+
+
 def test_odd_and_empty_tables(spark):
     table = spark.createDataFrame([(1, "a b c d e f", 1)] * 3 + [(None, "a b c d e f", 2), (None, None, None)], SCHEMA)
     rows = near_copies.near_copies(table).collect()
