@@ -6,10 +6,10 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, near_copies, nearest, packing, quality, repeats, secret_scan
+from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, near_copies, nearest, packing, quality, ranked_search, repeats, secret_scan, toxicity
 from cabsight.llm.neighbour_texts import with_next
 from cabsight.sources.tables import table_path
 
@@ -123,3 +123,29 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to find items that leaked into the corpus."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return ranked_search.search(documents, _table(spark, tables_dir, "benchmark"), count=10)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, sample: int = 20_000) -> toxicity.Model:
+    """A model of at most ``sample`` rated documents, without the fifth that is held out."""
+    rated = _table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~_kept_from_training())
+    chosen = rated.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return toxicity.train(documents.join(F.broadcast(chosen), "doc_id"))
+
+
+def _kept_from_training() -> Column:
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probably each document is toxic, and whether the model could have learnt from it."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(spark, tables_dir), name="score")
+    return scored.select("doc_id", _kept_from_training().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -1,10 +1,12 @@
 """Words and word windows of Arrow text columns as 64-bit hashes, without Python loops.
 
-A word is a run of bytes other than space and the control characters 9 to 13.
+A word is a run of bytes other than space and the control characters 9 to 13, or
+other than the separators that the caller names.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WHITE_SPACE = b" \t\n\v\f\r"
-_SPACE = np.zeros(256, bool)
-_SPACE[list(WHITE_SPACE)] = True
+# All of ASCII but letters and digits.
+SYMBOLS = bytes(c for c in range(128) if not chr(c).isalnum())
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPAN = 1 << 20
 
@@ -28,11 +30,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257))
-_BYTE[list(WHITE_SPACE)] = 0
 _PLACE = mix(np.arange(1000, 1000 + 4096)) | np.uint64(1)
 
 
+@lru_cache(maxsize=8)
+def _byte_hashes(separators: bytes) -> np.ndarray:
+    """What each byte adds to the hash of its word: 0 for separators."""
+    hashes = mix(np.arange(1, 257))
+    hashes[list(separators)] = 0
+    return hashes
+
+
 class Words(NamedTuple):
     """The words of a column of texts, in order."""
 
@@ -50,12 +58,13 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
+def split_words(column: pa.Array, lower: bool = False, separators: bytes = WHITE_SPACE) -> Words:
     """Words of each text; with ``lower``, A to Z count as a to z. A null text has none."""
     data, ends = _bytes(column)
     if lower:
         data = _LOWER[data]
-    solid = ~_SPACE[data]
+    hashes = _byte_hashes(separators)
+    solid = (hashes != 0)[data]
     begins, stops = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     stops[:-1] &= ~solid[1:]
@@ -64,10 +73,10 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     begins[first], stops[last] = solid[first], solid[last]
     starts, word_ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
     counts = np.diff(np.searchsorted(starts, ends))
-    return Words(data, starts, word_ends, counts, _hashes(data, starts, word_ends))
+    return Words(data, starts, word_ends, counts, _hashes(data, starts, word_ends, hashes))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, of_byte: np.ndarray) -> np.ndarray:
     found = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -75,7 +84,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         begin = starts[i:j] - starts[i]
         size = int(ends[j - 1] - starts[i])
         place = np.arange(size) - np.repeat(begin, np.diff(begin, append=size))
-        values = _BYTE[data[starts[i]:ends[j - 1]]] * _PLACE[place & 4095]
+        values = of_byte[data[starts[i]:ends[j - 1]]] * _PLACE[place & 4095]
         if size > 4096:
             values *= (2 * (place >> 12) + 1).astype(np.uint64)
         found[i:j] = np.add.reduceat(values, begin)
