@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabsight.llm.arrow import blocks
+from cabsight.llm.ranges import key_place
 
 
 def with_next(df: DataFrame, key: str, text: str, schema: str,
@@ -29,7 +30,7 @@ def with_next(df: DataFrame, key: str, text: str, schema: str,
     table gives an empty result. ``schema`` names the columns of the result.
     """
     spark = df.sparkSession
-    order = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
+    order = F.coalesce(key_place(df, key), F.lit(float("-inf")))
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), order.alias("place"))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())
     cuts = np.unique(rows.where(F.col("key").isNotNull())
@@ -66,7 +67,7 @@ def with_next(df: DataFrame, key: str, text: str, schema: str,
     names = [f.split()[0] for f in schema.split(", ")]
     dealt = (rows.withColumn("target", F.explode(targets("place")))
              .select("key", "text", "target.range", "target.extra", "place")
-             .repartition(parts, "range").sortWithinPartitions("range", "extra", F.desc("place"), "text")
+             .repartition(parts, "range").sortWithinPartitions("range", "extra", F.desc_nulls_last("key"), "text")
              .drop("place"))
     return dealt.mapInArrow(run, schema)
 

@@ -17,7 +17,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +53,22 @@ def pack(df: DataFrame, rank_file: str, end_id: int, length: int = 2048, key: st
     def tokens(batch):
         return [[ids + end for ids in _encoder(rank_file)(texts(batch, text))]]
 
-    # A partition of the checkpoint always holds the same rows in the same
-    # order, so both passes agree, also where a task runs again.
+    # A partition of the checkpoint always holds the same rows in the same order, so
+    # both passes agree, also where a task runs again. Its number travels with the rows:
+    # whoever joins or appends the result may read several partitions in one task.
     encoded = (add_columns(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "ids binary", tokens)
-               .select("key", "ids").checkpoint())
-    totals = dict(encoded.groupBy(F.spark_partition_id()).agg(F.sum(F.length("ids") / 4).cast("long")).collect())
+               .select("key", "ids", F.spark_partition_id().alias("part")).checkpoint())
+    totals = dict(encoded.groupBy("part").agg(F.sum(F.length("ids") / 4).cast("long")).collect())
     parts = sorted(totals)
     begins = dict(zip(parts, accumulate((totals[p] for p in parts), initial=0)))
 
     def cut(batches):
-        place = begins.get(TaskContext.get().partitionId(), 0)
+        part = place = None
         for batch in blocks(batches):
             rows, pieces = [], []
-            for row, ids in enumerate(batch.column(1).to_pylist()):
+            for row, (ids, number) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)):
+                if number != part:
+                    part, place = number, begins[number]
                 total, start = len(ids) // 4, 0
                 while start < total:
                     sequence, offset = divmod(place, length)

@@ -1,4 +1,8 @@
-"""Cut a table into ranges of a numeric key, numbered in key order."""
+"""Cut a table into ranges of a key, numbered in key order.
+
+Keys are placed on a line of doubles only to choose the cuts. Neighbouring keys may
+share a place, and then share a range; within a range, compare the keys themselves.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def key_place(df: DataFrame, key: str) -> Column:
+    """A double that never falls as the key rises: a number's value, or the first six bytes of a text."""
+    kind = df.schema[key].dataType
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        first = F.rpad(F.hex(F.substring(F.col(key).cast("binary"), 1, 6)), 12, "0")
+        return F.conv(first, 16, 10).cast("double")
+    return F.col(key).cast("double")
 
 
 def key_ranges(df: DataFrame, key: str, parts: int) -> Callable[[Column], Column]:
@@ -16,7 +30,7 @@ def key_ranges(df: DataFrame, key: str, parts: int) -> Callable[[Column], Column
     The cuts are approximate quantiles of ``key``: ``parts`` numbers, whatever the
     size of the table. Larger keys have larger numbers; equal keys share one.
     """
-    place = F.col(key).cast("double")
+    place = key_place(df, key)
     found = df.select(place.alias("place")).where(place.isNotNull()).approxQuantile(
         "place", [i / parts for i in range(1, parts)], 0.2 / parts)
     cuts = np.unique(np.array(found or [], np.float64))

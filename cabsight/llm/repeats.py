@@ -17,11 +17,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabsight.llm.ranges import key_ranges, shuffle_partitions
+from cabsight.llm.ranges import key_place, key_ranges, shuffle_partitions
 from cabsight.llm.words import split_words, windows
 
 BLOCKS_PER_PARTITION = 4
@@ -89,9 +90,9 @@ def remove_repeats(df: DataFrame, size: int = 13, key: str = "doc_id", text: str
     added = {"n_words": T.LongType(), "n_removed": T.LongType(), "kept_text": T.StringType()}
     kept = [c for c in df.columns if c.lower() not in added]
     number = key_ranges(df, key, BLOCKS_PER_PARTITION * parts)
-    place = F.coalesce(F.col(key).cast("double"), F.lit(float("inf")))
+    place = F.coalesce(key_place(df, key), F.lit(float("inf")))
     # Both uses below read this one exchange.
-    dealt = df.select(number(place).alias("_block"), place.alias("_place"), F.col(text).alias("_text"),
+    dealt = df.select(number(place).alias("_block"), F.col(key).alias("_key"), F.col(text).alias("_text"),
                       *[c for c in kept if c != text]).repartition(parts, "_block")
     given = dealt.schema.fields[3:]
     schema = T.StructType(given + [T.StructField(text, T.StringType())]
@@ -105,7 +106,8 @@ def remove_repeats(df: DataFrame, size: int = 13, key: str = "doc_id", text: str
             return pa.table({f.name: [] for f in schema}).cast(arrow_schema)
         texts = _join_chunks(documents, "_text")
         counts, edges, at = _edges(texts, size)
-        places = documents["_place"].to_numpy()[np.repeat(np.arange(len(counts)), counts)[at]]
+        keys = pc.rank(_join_chunks(documents, "_key"), "ascending", null_placement="at_end", tiebreaker="dense")
+        places = keys.to_numpy().astype(np.float64)[np.repeat(np.arange(len(counts)), counts)[at]]
         known = np.concatenate([np.frombuffer(x, np.uint64) for x in replies["edges"].to_pylist()] or [edges[:0]])
         repeated = np.isin(edges, known)
         _, which = np.unique(edges, return_inverse=True)

@@ -49,6 +49,13 @@ def test_repeated_windows_equal_brute_force(spark, texts):
         assert rows[i].text == texts[i] and rows[i].bucket == 1
 
 
+@pytest.mark.parametrize("kind, ids", [("long", (2**60 + 1, 2**60 + 2)), ("long", (-2**60 - 2, -2**60 - 1)),
+                                       ("string", ("document 1", "document 2"))])
+def test_the_later_of_two_neighbouring_ids_loses_the_passage(spark, kind, ids):
+    table = spark.createDataFrame([(i, "a b c d e f") for i in ids], f"doc_id {kind}, text string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(table, 3).collect()} == dict(zip(ids, (0, 6)))
+
+
 def test_near_copies_equal_brute_force(spark, texts):
     sets = {}
     for i, text in texts.items():

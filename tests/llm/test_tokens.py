@@ -63,3 +63,12 @@ def test_packed_pieces_rebuild_every_document(table):
         assert (piece.sequence_id, piece.offset) == divmod(place, 16)
         assert piece.offset + piece.length <= 16
         place += piece.length
+
+
+def test_pieces_keep_their_places_when_partitions_are_joined(spark, table):
+    rows = table.repartition(4, "doc_id")
+    packed = packing.pack(rows, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), end_id=1, length=16).drop("ids")
+    places = sorted(map(tuple, packed.collect()))
+    assert sorted(map(tuple, packed.coalesce(1).collect())) == places
+    other = spark.range(5).selectExpr("id AS doc_id", *[f"-1L AS {c}" for c in packed.columns[1:]])
+    assert sorted(map(tuple, other.union(packed).where("length > 0").collect())) == places
