@@ -40,3 +40,8 @@ def hour_start(ts: Column) -> Column:
 def iso_weekday(ts: Column) -> Column:
     """1 for Monday through 7 for Sunday."""
     return F.weekday(ts) + F.lit(1)
+
+
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds of a zone-less timestamp since 1970 on the same clock, whatever the session's time zone."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)

@@ -9,10 +9,14 @@ back.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabsight.operators import analytics, arrivals, dedup, ingest, messages, movements, quality, reports
+from cabsight.operators import (
+    analytics, arrivals, dedup, demand, ingest, messages, movements, quality, reports, routes, zone_history,
+)
 from cabsight.operators.zones import conform_zones, fits_broadcast, zone_changes
 from cabsight.plans import jobs
 from cabsight.plans.trips import TripSets, trip_sets
@@ -381,6 +385,50 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.duplicate_payloads(tables.read_trip_messages(spark, tables_dir))
 
 
+# ---------------------------------------------------------- demand, routes ---
+
+def trips_with_zones_at_pickup(spark: SparkSession, tables_dir: str,
+                               updated: datetime = datetime(2020, 2, 15)) -> DataFrame:
+    """Clean trips with the zone names that were valid when they were picked up.
+
+    ``zone_lookup`` is valid until ``updated``, ``zone_update`` from then on.
+    """
+    history = fresh_dir(spark, "zone_history")
+    zone_history.add_zone_delivery(tables.read_zone_table(spark, tables_dir), history)
+    zone_history.add_zone_delivery(tables.read_table(spark, tables_dir, "zone_update"), history, updated)
+    named = zone_history.with_zones_at(clean_trips(spark, tables_dir), zone_history.read_zone_history(spark, history))
+    return named.select(*POS, "pickup_ts", "pu_borough", "pu_zone", "do_borough", "do_zone")
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone and hour that could have shared a cab with another on the same route."""
+    return routes.shareable_trips(archive_sets(spark, tables_dir).clean)
+
+
+def route_overlap_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many routes each two months share, estimated from stored daily summaries alone."""
+    stored = fresh_dir(spark, "route_summaries")
+    routes.add_route_summaries(archive_sets(spark, tables_dir).clean, stored, "archive")
+    months = routes.routes_per_period(routes.read_route_summaries(spark, stored),
+                                      F.trunc("pickup_date", "month"))
+    return routes.route_overlap(months).withColumnsRenamed({"period_a": "month_a", "period_b": "month_b"})
+
+
+def cab_long_run_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where cabs end up if they keep following the archive's trips."""
+    return demand.long_run_shares(archive_sets(spark, tables_dir).clean)
+
+
+def zone_demand_shifts(spark: SparkSession, tables_dir: str, start: datetime = datetime(2020, 1, 1)) -> DataFrame:
+    """For each zone the period in which demand rose furthest above its weekly pattern, within 13 weeks."""
+    return demand.demand_shifts(archive_sets(spark, tables_dir).clean, start)
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str, start: datetime = datetime(2020, 3, 25)) -> DataFrame:
+    """Predicted pickups per zone and hour of the week from ``start``, beside the actual ones."""
+    return demand.demand_forecast(archive_sets(spark, tables_dir).clean, start)
+
+
 # ------------------------------------------------------------------ files ---
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
