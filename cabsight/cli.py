@@ -103,7 +103,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.once:
             await_queries(queries)
         else:
-            run_until_any_stops(spark)
+            run_until_any_stops(queries)
     return 0
 
 

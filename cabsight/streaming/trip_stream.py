@@ -9,8 +9,10 @@ sink's commit log makes a restart resume without writing a message twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,16 +103,33 @@ def await_queries(queries: dict[str, StreamingQuery]) -> None:
     running = list(queries.values())
     while running:
         for q in running:
-            if q.awaitTermination(1) and q.exception() is not None:
-                for other in running:
-                    other.stop()
-                raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
+            try:
+                q.awaitTermination(1)
+            except StreamingQueryException as failure:
+                _stop_all(running)
+                raise RuntimeError(f"stream {q.name or q.id} failed: {failure}") from failure
         running = [q for q in running if q.isActive or q.exception() is not None]
 
 
-def run_until_any_stops(spark: SparkSession) -> None:
-    """Block until any of the session's streams ends, as a long-running job does."""
-    spark.streams.awaitAnyTermination()
+def _stop_all(queries: Iterable[StreamingQuery]) -> None:
+    for q in queries:
+        q.stop()
+
+
+def run_until_any_stops(queries: dict[str, StreamingQuery]) -> None:
+    """Block, as a long-running job does, until any of the queries ends, and then stop the others.
+
+    A failure of the one that ended is raised once all have stopped.
+    """
+    try:
+        while all(q.isActive for q in queries.values()):
+            next(iter(queries.values())).awaitTermination(1)
+    except StreamingQueryException:
+        pass  # raised below, from the query itself
+    _stop_all(queries.values())
+    for name, q in queries.items():
+        if q.exception() is not None:
+            raise RuntimeError(f"stream {name} failed: {q.exception()}")
 
 
 def start_trip_stream_shared(messages: DataFrame, zones: DataFrame, base_path: str,
