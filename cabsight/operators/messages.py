@@ -152,3 +152,18 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
             .filter((F.col("topic_partition") != F.col("first_partition"))
                     | (F.col("message_offset") != F.col("first_offset")))
             .select("topic_partition", "message_offset", "first_partition", "first_offset"))
+
+
+def unpublished_trips(accepted: DataFrame, published: DataFrame) -> DataFrame:
+    """Accepted trips with fewer messages than accepted lines, so that they can be sent again.
+
+    Lines and messages are matched by the 18 trip fields alone, NULL and NaN each equal to
+    themselves. One row per distinct trip: the fields, ``accepted_lines``, ``messages``
+    and ``missing``. Both sides are counted in one aggregation, without a join.
+    """
+    def side(trips: DataFrame, lines: int) -> DataFrame:
+        return trips.select(*TRIP_COLUMNS, F.lit(lines).alias("_line"))
+
+    return (side(accepted, 1).unionByName(side(published, 0)).groupBy(*TRIP_COLUMNS)
+            .agg(F.sum("_line").alias("accepted_lines"), F.sum(1 - F.col("_line")).alias("messages"))
+            .withColumn("missing", F.col("accepted_lines") - F.col("messages")).filter(F.col("missing") > 0))

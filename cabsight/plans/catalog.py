@@ -9,7 +9,7 @@ back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from cabsight.operators import (
     analytics, arrivals, dedup, demand, ingest, messages, movements, quality, reports, routes, zone_history,
 )
 from cabsight.operators.zones import conform_zones, fits_broadcast, zone_changes
-from cabsight.plans import jobs
+from cabsight.plans import daily_report, jobs
 from cabsight.plans.trips import TripSets, trip_sets
 from cabsight.schemas import POSITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from cabsight.session import fresh_dir
@@ -385,6 +385,16 @@ def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.duplicate_payloads(tables.read_trip_messages(spark, tables_dir))
 
 
+def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily borough report after taking in the live feed, a month of nights at a time."""
+    live, stored = tables.read_table(spark, tables_dir, "live_messages"), fresh_dir(spark, "daily_report")
+    months = [r[0] for r in live.select(F.trunc(F.to_date("broker_ts"), "month").alias("m")).distinct().orderBy("m").collect()]
+    for month in months or [date(1970, 1, 1)]:
+        following = (month + timedelta(days=31)).replace(day=1)
+        daily_report.refresh_daily_report(live, tables.read_zone_table(spark, tables_dir), stored, month, following)
+    return daily_report.read_daily_report(spark, stored)
+
+
 # ---------------------------------------------------------- demand, routes ---
 
 def trips_with_zones_at_pickup(spark: SparkSession, tables_dir: str,
