@@ -17,11 +17,15 @@ CENTS_TYPE = "decimal(28,2)"
 def cents(c: Column) -> Column:
     """The amount rounded half up to cents; NULL, NaN and infinities give NULL.
 
-    An amount of 10^26 or more stops the job rather than counting as nothing.
+    So does an amount of 10^26 or more, which no meter sends: one such message must not
+    stop a stream for good. :func:`is_too_large` finds these amounts, to count them.
     """
-    finite = F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)
-    return F.coalesce(finite.try_cast(CENTS_TYPE), F.when(
-        finite.isNotNull(), F.raise_error(F.concat(F.lit("amount too large: "), c.cast("string"))).cast(CENTS_TYPE)))
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c).try_cast(CENTS_TYPE)
+
+
+def is_too_large(c: Column) -> Column:
+    """Whether :func:`cents` sets a finite amount aside for its size."""
+    return F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")) & c.try_cast(CENTS_TYPE).isNull(), F.lit(False))
 
 
 def cents_or_zero(c: Column) -> Column:

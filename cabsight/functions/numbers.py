@@ -7,6 +7,8 @@ exponent, and surrounding white space ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,27 +27,33 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("_"), F.lit(""))
 
 
+def _with_or_without_space(convert: Callable[[Column], Column], c: Column) -> Column:
+    """Few fields have white space around their number, so only what doesn't convert is stripped."""
+    return F.coalesce(convert(c), convert(strip(c)))
+
+
 def strict_int(c: Column) -> Column:
     """Integer text without point or exponent; anything else (``1.0``) is NULL."""
-    s = strip(c)
-    return F.when(s.rlike(INTEGER_PATTERN), _plain(s).try_cast("int"))
+    return _with_or_without_space(lambda s: F.when(s.rlike(INTEGER_PATTERN), _plain(s).try_cast("int")), c)
 
 
 def truncating_int(c: Column) -> Column:
     """Any finite number, truncated toward zero (``1.9`` is 1); else NULL."""
-    s = strip(c)
-    return F.when(s.rlike(NUMBER_PATTERN), _plain(s).try_cast("double").try_cast("int"))
+    return _with_or_without_space(
+        lambda s: F.when(s.rlike(NUMBER_PATTERN), _plain(s).try_cast("double").try_cast("int")), c)
 
 
 def float32(c: Column) -> Column:
     """A number, or nan / inf / infinity in any case, as a 32-bit float; else NULL."""
     s = strip(c)
-    return (
-        F.when(s.rlike(NUMBER_PATTERN), _plain(s).try_cast("double").cast("float"))
-        .when(s.rlike(NAN_PATTERN), F.lit(float("nan")).cast("float"))
+    special = (
+        F.when(s.rlike(NAN_PATTERN), F.lit(float("nan")).cast("float"))
         .when(s.rlike(INFINITY_PATTERN) & s.startswith("-"), F.lit(float("-inf")).cast("float"))
         .when(s.rlike(INFINITY_PATTERN), F.lit(float("inf")).cast("float"))
     )
+    number = _with_or_without_space(
+        lambda s: F.when(s.rlike(NUMBER_PATTERN), _plain(s).try_cast("double").cast("float")), c)
+    return F.coalesce(number, special)
 
 
 def float32_or_zero(c: Column) -> Column:

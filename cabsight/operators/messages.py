@@ -66,10 +66,13 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False,
     lead = [*POSITION_COLUMNS, *(keep or [])]
     # As the only element of an array, text after the object is bad syntax, and
     # so are single quotes; a second object makes the array longer.
-    listed = F.from_json(F.concat(F.lit("["), F.col("json_str"), F.lit("]")), T.ArrayType(TRIP_SCHEMA),
+    text = F.col("json_str")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(TRIP_SCHEMA),
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    # A bracket could close that array early. As a member of an object it can't.
+    single = F.when(text.contains("]"), F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()).otherwise(True)
     none = F.struct(F.lit(0).alias("n"), F.lit(None).cast(TRIP_SCHEMA).alias("trip"))
-    parsed = F.aggregate(F.when(is_object_text(F.col("json_str")), listed), none,
+    parsed = F.aggregate(F.when(is_object_text(text), F.when(single, listed)), none,
                          lambda seen, trip: F.struct((seen["n"] + 1).alias("n"), trip.alias("trip")),
                          lambda seen: F.when(seen["n"] == 1, seen["trip"]))
     # The generator yields the parsed struct as one column, so the status and
@@ -92,10 +95,13 @@ def parse_messages(decoded: DataFrame, keep_status: bool = False,
     for name in STRING_FIELDS:
         # Spark renders a number, boolean, object or array member of a string
         # field as its text. Such text is rare, so the raw payload is only
-        # searched for a quoted member when the value looks like one.
+        # searched for a quoted member when the value looks like one. A member inside another
+        # may have the same name, so the type of the outer one decides where it can be told.
         c = F.col(name)
         quoted = F.col("json_str").rlike('"' + name + r'"\s*:\s*"')
-        fixes[name] = F.when(c.rlike(_NON_STRING_TEXT) & ~quoted, F.lit(None).cast("string")).otherwise(c)
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("json_str"), f"$.{name}", "variant"))
+        text_member = F.when(~quoted, False).otherwise(F.coalesce(kind == "STRING", F.lit(True)))
+        fixes[name] = F.when(c.rlike(_NON_STRING_TEXT), F.when(text_member, c)).otherwise(c)
     out = out.withColumns(fixes)
     cols = [*lead, *TRIP_COLUMNS, "kafka_timestamp"]
     if keep_status:

@@ -59,8 +59,10 @@ def test_duration_ignores_daylight_saving(spark):
 
 
 def test_cents_round_half_up_and_nan_is_null(spark):
-    got = one_col(spark, [12.8, 0.125, float("nan"), None, 1e20], money.cents, ddl="v float")
-    assert [None if g is None else float(g) for g in got] == [12.8, 0.13, None, None, pytest.approx(1e20, rel=1e-6)]
+    got = one_col(spark, [12.8, 0.125, float("nan"), None, 1e20, 1e30, float("inf")], money.cents, ddl="v float")
+    assert [None if g is None else float(g) for g in got] == [12.8, 0.13, None, None, pytest.approx(1e20, rel=1e-6), None, None]
+    amounts = [12.8, 1e20, 1e30, -1e30, float("inf"), float("nan"), None]
+    assert one_col(spark, amounts, money.is_too_large, ddl="v float") == [False, False, True, True, False, False, False]
 
 
 @pytest.mark.parametrize("total,count,expected", [

@@ -36,6 +36,21 @@ def test_corrupt_payloads_give_rows_of_nulls(spark):
         assert got[i].kafka_timestamp == TS
 
 
+def test_several_objects_are_no_message(spark):
+    bad = [GOOD + "],[" + GOOD, GOOD + "] {}", GOOD + "," + GOOD, GOOD + ',"b":' + GOOD, GOOD + "}{" + GOOD, GOOD + "} {}"]
+    fine = GOOD[:-1] + ', "stops": [1, "],[", {"a": [2]}]}'
+    got = parsed(spark, [*bad, fine])
+    assert [got[i].parse_status for i in range(len(bad))] == ["unparseable"] * len(bad)
+    assert got[len(bad)].fare_amount == 10.0
+
+
+def test_an_inner_member_does_not_lend_its_type(spark):
+    number = GOOD.replace('"pickup_datetime": "1/15/2020 9:00"', '"pickup_datetime": 12')
+    text = GOOD.replace('"pickup_datetime": "1/15/2020 9:00"', '"pickup_datetime": "12"')
+    got = parsed(spark, [t[:-1] + ', "x": {"pickup_datetime": %s}}' % inner for t in (number, text) for inner in ('"a"', "1")])
+    assert [got[i].pickup_datetime for i in range(4)] == [None, None, "12", "12"]
+
+
 def test_member_types(spark):
     quoted_num = GOOD.replace('"passenger_count": 1', '"passenger_count": "1"')
     quoted_nan = GOOD.replace('"fare_amount": 10.0', '"fare_amount": "NaN"')
