@@ -1,11 +1,13 @@
 """Command line: run the jobs with ``python -m cabsight`` or ``spark-submit``.
 
     python -m cabsight query revenue_per_borough --tables DIR [--show 20]
-    python -m cabsight report revenue --tables DIR --out PATH
-    python -m cabsight ingest --lines DIR --topic-capture PATH
-    python -m cabsight stream --tables DIR --out PATH [--once] [--trigger-secs 30]
+    python -m cabsight report revenue --datasets DIR --zones FILE.csv --out PATH
+    python -m cabsight ingest --files 'DIR/*.tsv' --topic-capture PATH
+    python -m cabsight stream --tables DIR --zones FILE.csv --out PATH [--once] [--trigger-secs 30]
 
-Topic options (``--servers``, ``--topic``) switch ``ingest`` and ``stream``
+``report`` reads what ``stream`` wrote (``--datasets``), or the trip archive of a table
+folder (``--tables``). Zones come from the published CSV file (``--zones``) or from the
+table folder. Topic options (``--servers``, ``--topic``) switch ``ingest`` and ``stream``
 from a captured topic folder to a live Kafka topic.
 """
 
@@ -15,9 +17,15 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cabsight.operators import reports
+from cabsight.operators.zones import with_zone
 from cabsight.plans import catalog, jobs
+from cabsight.plans.trips import TripSets, trip_sets
 from cabsight.session import build_session
 from cabsight.sources import kafka, tables
+from cabsight.sources.files import read_dataset, read_line_files, read_zone_csv
 from cabsight.streaming import catalog as stream_catalog
 from cabsight.streaming.trip_stream import await_queries, run_until_any_stops, start_trip_stream, trigger_options
 
@@ -33,6 +41,14 @@ def _queries() -> dict:
     return found
 
 
+def _zones(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_zone_csv(spark, args.zones) if args.zones else tables.read_zone_table(spark, args.tables)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> TripSets:
+    return trip_sets(tables.read_trip_archive(spark, args.tables), _zones(spark, args))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cabsight", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -47,17 +63,23 @@ def main(argv: list[str] | None = None) -> int:
 
     r = sub.add_parser("report", help="write one of the three borough reports as CSV")
     r.add_argument("kind", choices=["trips", "revenue", "anomalies"])
-    r.add_argument("--tables", required=True)
+    source = r.add_mutually_exclusive_group(required=True)
+    source.add_argument("--datasets", help="folder that the stream command wrote")
+    source.add_argument("--tables", help="folder holding the trip_archive and zone_lookup tables")
+    r.add_argument("--zones", help="zone lookup as CSV; needed for anomalies with --datasets")
     r.add_argument("--out", required=True)
 
     i = sub.add_parser("ingest", help="type, validate and publish delivered trip files")
-    i.add_argument("--lines", required=True, help="folder holding the trip_lines table")
+    source = i.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="trip files, as a path or pattern that Spark reads")
+    source.add_argument("--lines", help="folder holding the trip_lines table")
     i.add_argument("--topic-capture", help="append messages to this Parquet folder")
     i.add_argument("--servers")
     i.add_argument("--topic")
 
     s = sub.add_parser("stream", help="run the streaming job into clean/, joined/ and anomalies/")
-    s.add_argument("--tables", required=True, help="folder with trip_messages (unless --servers) and zone_lookup")
+    s.add_argument("--tables", help="folder with trip_messages (unless --servers) and zone_lookup (unless --zones)")
+    s.add_argument("--zones", help="zone lookup as CSV")
     s.add_argument("--out", required=True)
     s.add_argument("--servers")
     s.add_argument("--topic")
@@ -65,6 +87,10 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--trigger-secs", type=float, default=30)
 
     args = parser.parse_args(argv)
+    if args.command == "stream" and not args.tables and not (args.servers and args.zones):
+        parser.error("stream needs --tables, or both --servers and --zones")
+    if args.command == "report" and args.kind == "anomalies" and args.datasets and not args.zones:
+        parser.error("report anomalies needs --zones with --datasets")
     spark = build_session("cabsight", master=args.master)
 
     if args.command == "query":
@@ -74,19 +100,19 @@ def main(argv: list[str] | None = None) -> int:
         else:
             df.show(args.show, truncate=False)
     elif args.command == "report":
-        sets = catalog.archive_sets(spark, args.tables)
-        if args.kind == "trips":
-            run = jobs.trips_per_borough_report(spark, sets.keyed(), args.out)
-            print(f"rows read: {run.rows_read}")
-        elif args.kind == "revenue":
-            run = jobs.revenue_per_borough_report(spark, sets.keyed(), args.out)
-            print(f"rows read: {run.rows_read}")
-        else:
-            from cabsight.operators import reports
-            run = jobs.anomaly_counts_report(spark, reports.anomaly_labels(sets.keyed(frame="anomalies")), args.out)
+        if args.kind == "anomalies":
+            if args.datasets:
+                flagged = with_zone(read_dataset(spark, args.datasets, "anomalies"), _zones(spark, args), "pu")
+            else:
+                flagged = _archive(spark, args).keyed(frame="anomalies")
+            run = jobs.anomaly_counts_report(spark, reports.anomaly_labels(flagged), args.out)
             print(f"anomalous trips: {run.grand_total}, labels: {run.label_count}")
+        else:
+            joined = read_dataset(spark, args.datasets, "joined") if args.datasets else _archive(spark, args).keyed()
+            job = jobs.trips_per_borough_report if args.kind == "trips" else jobs.revenue_per_borough_report
+            print(f"rows read: {job(spark, joined, args.out).rows_read}")
     elif args.command == "ingest":
-        lines = tables.read_trip_lines(spark, args.lines)
+        lines = read_line_files(spark, args.files) if args.files else tables.read_trip_lines(spark, args.lines)
         if args.servers:
             def sink(msgs):
                 kafka.publish(msgs, args.servers, args.topic)
@@ -95,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
         run = jobs.ingest_trip_files(lines, sink)
         print(f"sent: {run.sent}, skipped: {run.skipped}")
     elif args.command == "stream":
-        zones = tables.read_zone_table(spark, args.tables)
+        zones = _zones(spark, args)
         msgs = (kafka.read_topic(spark, args.servers, args.topic) if args.servers
                 else tables.stream_table(spark, args.tables, "trip_messages"))
         trig = trigger_options(args.trigger_secs, available_now=args.once)

@@ -97,6 +97,20 @@ ANOMALY_COLUMNS = CLEAN_COLUMNS + ["is_anomaly"]
 ZONE_COLUMNS = ["pu_borough", "pu_zone", "do_borough", "do_zone"]
 JOINED_COLUMNS = CLEAN_COLUMNS + ZONE_COLUMNS
 
+# The stored datasets of the streaming job.
+_CLEAN_FIELDS = [
+    *ARCHIVE_SCHEMA.fields,
+    T.StructField("pickup_ts", T.TimestampNTZType()),
+    T.StructField("dropoff_ts", T.TimestampNTZType()),
+    T.StructField("trip_duration_min", T.DoubleType()),
+    T.StructField("tip_pct", T.DoubleType()),
+]
+DATASET_SCHEMAS = {
+    "clean": T.StructType(_CLEAN_FIELDS),
+    "joined": T.StructType([*_CLEAN_FIELDS, *[T.StructField(c, T.StringType()) for c in ZONE_COLUMNS]]),
+    "anomalies": T.StructType([*_CLEAN_FIELDS, T.StructField("is_anomaly", T.BooleanType())]),
+}
+
 # Report schemas, explicit so an empty input still yields a typed report.
 TRIPS_PER_BOROUGH_SCHEMA = T.StructType([
     T.StructField("borough", T.StringType()),

@@ -4,6 +4,8 @@ import os
 import tempfile
 
 from cabsight.cli import main
+from cabsight.operators import ingest
+from cabsight.sources import tables
 
 
 def test_query_and_report_commands(spark, sf0001, capsys):
@@ -19,3 +21,27 @@ def test_stream_command_runs_once(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-stream-"), "curated")
     assert main(["stream", "--tables", sf0001, "--out", out, "--once"]) == 0
     assert spark.read.parquet(os.path.join(out, "clean")).count() > 0
+
+
+def test_files_to_reports_by_commands(spark, sf0001, capsys):
+    base = tempfile.mkdtemp(prefix="cli-flow-")
+    lines = tables.read_trip_lines(spark, sf0001)
+    name = lines.agg({"source_file": "min"}).first()[0]
+    own = lines.filter(lines.source_file == name).orderBy("line_number").collect()
+    os.makedirs(f"{base}/files")
+    with open(f"{base}/files/trips.tsv", "w", newline="") as f:
+        f.writelines(r.line + "\n" for r in own)
+    (tables.read_zone_table(spark, sf0001).toDF("LocationID", "Borough", "Zone", "service_zone").coalesce(1)
+     .write.option("header", True).option("escape", '"').csv(f"{base}/zones.csv"))
+    assert main(["ingest", "--files", f"{base}/files/*.tsv", "--topic-capture", f"{base}/trip_messages.parquet"]) == 0
+    sent = int(capsys.readouterr().out.split("sent: ")[1].split(",")[0])
+    assert sent == ingest.accepted_trips(lines.filter(lines.source_file == name)).count() > 0
+    zones = ["--zones", f"{base}/zones.csv"]
+    assert main(["stream", "--tables", base, *zones, "--out", f"{base}/sets", "--once"]) == 0
+    counts = {}
+    for kind in ("trips", "revenue", "anomalies"):
+        assert main(["report", kind, "--datasets", f"{base}/sets", *zones, "--out", f"{base}/{kind}"]) == 0
+        counts[kind] = int(capsys.readouterr().out.split(": ")[1].split(",")[0])
+    assert counts["trips"] == counts["revenue"] == spark.read.parquet(f"{base}/sets/joined").count()
+    assert counts["anomalies"] == spark.read.parquet(f"{base}/sets/anomalies").count()
+    assert spark.read.csv(f"{base}/anomalies", header=True).filter("borough <> 'Unknown'").count() > 0
