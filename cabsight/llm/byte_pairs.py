@@ -16,12 +16,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from cabsight.llm.arrow import add_columns, texts
 from cabsight.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 
 WORDS_PER_QUERY = 20_000
+LONGEST_WORD = 500
 
 # A merge packs rank (18 bits), place (35 bits) and length (10 bits) into one
 # integer, so that a minimum finds the leftmost pair of least rank.
@@ -60,6 +62,7 @@ class BytePairs:
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = regex.compile(pattern)
+        self.library = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank << 45 | len(t))
@@ -89,6 +92,11 @@ class BytePairs:
             known = self.ranks.get(word.encode())
             ids[word] = None if known is None else np.int32(known).tobytes()
         split = [word for word, known in ids.items() if known is None]
+        # The query takes a step per merge and rereads the word in each. A word of thousands
+        # of letters would take hours, so the library's own merge loop encodes it.
+        ids.update((word, np.array(self.library.encode_ordinary(word), np.int32).tobytes())
+                   for word in split if len(word) > LONGEST_WORD)
+        split = [word for word in split if len(word) <= LONGEST_WORD]
         for i in range(0, len(split), WORDS_PER_QUERY):
             part = split[i:i + WORDS_PER_QUERY]
             ids.update(zip(part, self.merged(part), strict=True))

@@ -23,17 +23,19 @@ from cabsight.llm.words import split_words, windows
 from cabsight.session import fresh_dir
 
 REPEATED_TOKENS = 8
+DEEPEST = 512  # as in browsers, deeper elements stand beside each other
 HOST_SLOTS = 1024  # hosts are told apart this finely when those without text to compare are left out
 
 _PART = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+    # A tag ends before the next one begins, so broken markup is not searched to the end of the page again and again.
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?>[^<>=]+|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)>|<[!?][^<>]*>", re.S | re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code em font i kbd label mark q s samp small span strong sub sup time tt u "
                     "var wbr".split())
 # Elements that hold others and are always closed, so that nesting can be followed.
-_NESTED = frozenset("article main nav header footer aside form div section ul ol table dialog figure".split())
+_NESTED = frozenset("article main nav header footer aside form div section ul ol table dialog figure button".split())
 _MAIN = frozenset(["article", "main"])
-_ASIDE = frozenset("nav footer aside form dialog".split())
+_ASIDE = frozenset("nav footer aside form dialog button".split())
 _NAMES = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
           r"promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)")
 _NAMED = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z]){_NAMES}(?![a-z])", re.I)
@@ -78,9 +80,11 @@ def blocks_of(html: str) -> list[Block]:
     open_ = [_Element()]
     holders: dict[int, _Element] = {}  # main elements and outermost articles
 
+    advert = False  # a paragraph that markup names as no main text; it ends with the next block
+
     def close():
         words = unescape("".join(text)).split()
-        if words:
+        if words and not advert:
             found.append((" ".join(words), open_[-1]))
         text.clear()
 
@@ -92,6 +96,7 @@ def blocks_of(html: str) -> list[Block]:
         if not name or name in _INLINE:
             continue
         close()
+        advert = name == "p" and not part[2] and bool(_NAMED.search(part[4]))
         if name not in _NESTED:
             continue
         if part[2]:
@@ -99,6 +104,7 @@ def blocks_of(html: str) -> list[Block]:
             if depth:
                 del open_[depth:]
         else:
+            del open_[DEEPEST:]
             _, main, article, section, asides = open_[-1]
             main = main or name in _MAIN
             named = name not in _MAIN and bool(_NAMED.search(part[4]))

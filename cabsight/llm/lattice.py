@@ -187,7 +187,7 @@ def score(df: DataFrame, model_file: str, learn_from: Column, key: str = "doc_id
              .select("token", (F.col("times") > 0).cast("int").alias("known"),
                      (F.log10(F.col("times") + SMOOTHING) - spread).alias("base"),
                      (F.col("log_p") / math.log(10)).alias("own"), "times").checkpoint())
-    common = words.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).collect()
+    common = words.where(F.col("times") >= _common_from(words)).collect()
     frequent = spark.sparkContext.broadcast({bytes(r.token): (r.known, r.base, r.own) for r in common})
 
     def run(batches):
@@ -223,6 +223,24 @@ def score(df: DataFrame, model_file: str, learn_from: Column, key: str = "doc_id
         F.lit(tokens).cast("long").alias("train_tokens"), total["base_score"], total["score"]).drop("row")
 
 
+def _common_from(words: DataFrame, most: int = FREQUENT_WORDS) -> int:
+    """The least count that at most ``most`` tokens reach.
+
+    Tokens are totalled by the size of their count, in steps of a tenth, so the driver gets a
+    few hundred numbers and no task sorts the word table.
+    """
+    step = F.floor(10 * F.log2(F.col("times")))
+    sizes = (words.where(F.col("times") > 0).groupBy(step.alias("step"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("times").alias("least")).collect())
+    least, held = 1 << 62, 0
+    for size in sorted(sizes, reverse=True):
+        held += size.n
+        if held > most:
+            break
+        least = size.least
+    return least
+
+
 def _rows(row, key, token, times, totals) -> pa.RecordBatch:
     empty = [pa.nulls(len(token), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
     totals = [pa.array(x, e.type) for x, e in zip(totals, empty, strict=True)] if totals else empty

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabsight.llm import byte_pairs, fingerprints, html_text, lattice, near_copies, nearest, packing, quality, ranked_search, repeats, secret_scan, toxicity
 from cabsight.llm.neighbour_texts import with_next
+from cabsight.llm.ranges import hashed_sample
 from cabsight.sources.tables import table_path
 
 
@@ -96,7 +97,7 @@ def quality_model(spark: SparkSession, tables_dir: str, sample: int = 20_000) ->
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     labels = _table(spark, tables_dir, "labels").select("doc_id", grade.alias("grade"))
     # The sample is chosen before the texts are read, so they need no shuffle.
-    chosen = labels.where(F.col("grade").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = hashed_sample(labels.where(F.col("grade").isNotNull()), "doc_id", sample)
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return quality.train(documents.join(F.broadcast(chosen), "doc_id"), 3, sample)
 
@@ -134,7 +135,7 @@ def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str, sample: int = 20_000) -> toxicity.Model:
     """A model of at most ``sample`` rated documents, without the fifth that is held out."""
     rated = _table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~_kept_from_training())
-    chosen = rated.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = hashed_sample(rated.select("doc_id", "toxic"), "doc_id", sample)
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return toxicity.train(documents.join(F.broadcast(chosen), "doc_id"))
 

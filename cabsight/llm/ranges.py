@@ -42,6 +42,19 @@ def key_ranges(df: DataFrame, key: str, parts: int) -> Callable[[Column], Column
     return number
 
 
+def hashed_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows of ``df``, those whose keys have the smallest hashes.
+
+    Equal tables give equal samples. Rows are first cut by a hash that about a quarter more
+    of them pass, so what is sorted does not grow with the table or its partitions.
+    """
+    total, order = df.count(), F.xxhash64(key)
+    share = (1.25 * size + 100) / max(total, 1)
+    if share < 1:
+        df = df.where(order <= F.lit(int(2**64 * share) - 2**63))
+    return df.orderBy(order, key).limit(size)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The session's number of shuffle partitions, sized for its data."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabsight.llm.ranges import hashed_sample
+
 VALUE = "[A-Za-z0-9+/_.=-]+"
 ASSIGNED = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({VALUE})"""
 # Name, pattern, group whose length counts, least length.
@@ -63,8 +65,8 @@ def train(documents: DataFrame, sample: int = 20_000, key: str = "doc_id", text:
     of their key. Only counts of character pairs reach the driver, at most 128
     times 128 per label.
     """
-    chosen = documents.select(F.col(key), F.xxhash64(key).alias("_order")).orderBy("_order").limit(sample)
-    texts = documents.select(key, text).join(F.broadcast(chosen.select(key).distinct()), key).select(text)
+    chosen = hashed_sample(documents.select(key), key, sample)
+    texts = documents.select(key, text).join(F.broadcast(chosen.distinct()), key).select(text)
     secrets = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(p), F.lit(g)) for _, p, g, _ in RULES]))
     others = F.regexp_extract_all(F.regexp_replace(text, "|".join(f"(?:{p})" for _, p, _, _ in RULES), " "),
                                   F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))

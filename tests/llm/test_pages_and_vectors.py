@@ -1,5 +1,7 @@
 """Page texts, nearest vectors, and the whole corpus pipeline on a small folder."""
 
+import time
+
 import numpy as np
 
 import corpus_pipeline
@@ -94,3 +96,16 @@ def test_pipeline_packs_the_documents_it_keeps(spark, sf0001):
     assert (pieces.ids.map(len) == 4 * pieces.length).all()
     toxic = {r.doc_id for r in spark.read.parquet(f"{sf0001}/labels.parquet").where("toxic = 1").collect()}
     assert not kept & toxic
+
+
+def test_broken_and_named_markup():
+    def text(html):
+        return " ".join(b.text for b in html_text.blocks_of(html) if not b.aside)
+
+    start = time.process_time()
+    for broken in ("<a ", "<!", "<a =\"x' ", "<button>"):
+        text("<p>before</p>" + broken * (1_000_000 // len(broken)))
+    assert time.process_time() - start < 20
+    assert text("<p>one</p><div><button>press</div><p>two</p>") == "one two"
+    assert text("<p>one <button class=x>press</button> two</p><p class='advert'>buy</p><p class=lead>three</p>") == "one two three"
+    assert text("""<p title="a > b" data-x='<i>'>kept</p> 1 < 2""") == "kept 1 < 2"

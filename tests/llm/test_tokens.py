@@ -72,3 +72,11 @@ def test_pieces_keep_their_places_when_partitions_are_joined(spark, table):
     assert sorted(map(tuple, packed.coalesce(1).collect())) == places
     other = spark.range(5).selectExpr("id AS doc_id", *[f"-1L AS {c}" for c in packed.columns[1:]])
     assert sorted(map(tuple, other.union(packed).where("length > 0").collect())) == places
+
+
+def test_one_endless_word(spark):
+    words = ["ab" * 50_000, "x" * 501, "x" * 500]
+    own = byte_pairs.byte_pairs(RANKS)
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    for word, ids in zip(words, own.encode(words), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode_ordinary(word)
