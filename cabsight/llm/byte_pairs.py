@@ -10,7 +10,7 @@ token rows with the vocabulary and aggregates their bytes in order.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import duckdb
 import numpy as np
@@ -62,7 +62,6 @@ class BytePairs:
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.words = regex.compile(pattern)
-        self.library = tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         self.bytes = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank << 45 | len(t))
@@ -72,6 +71,11 @@ class BytePairs:
         self._table("vocabulary", id=list(self.ranks.values()), hex=[t.hex() for t in self.ranks])
         self.encode = ChunkEncoder(self._encode_chunks)
 
+    @cached_property
+    def library(self) -> tiktoken.Encoding:
+        """The vocabulary in the library's encoder, built only once an endless word turns up."""
+        return tiktoken.Encoding("ranks", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"create table {name} as from given")
