@@ -14,16 +14,26 @@ from collections.abc import Callable
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A space inside a run of white space: there, a cut could split a token.
-_SPACE_RUN = re.compile(r"\s (?:\s|$)")
+_SPACE_RUN = re.compile(r" (?<=\s )(?:\s|$)")
 _CUT = re.compile(r"(?<=\S)(?= )|(?<=\s)(?= \S)")
 
 
+def _keys(text: str) -> list[str | bytes]:
+    """The text's chunks in order. A string stands for a space and what follows it, bytes for any other chunk."""
+    if _SPACE_RUN.search(text):
+        return [c[1:] if c.startswith(" ") else c.encode() for c in _CUT.split(text)]
+    keys = text.split(" ")
+    keys[0] = keys[0].encode()
+    return keys
+
+
+def _chunk(key: str | bytes) -> str:
+    return " " + key if isinstance(key, str) else key.decode()
+
+
 def chunks(text: str) -> list[str]:
     """The text in order, cut only where token boundaries are certain."""
-    if _SPACE_RUN.search(text):
-        return _CUT.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    return list(map(_chunk, _keys(text)))
 
 
 class ChunkEncoder:
@@ -36,17 +46,18 @@ class ChunkEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = 500_000,
                  longest: int = 64):
         self.encode, self.remembered, self.longest = encode, remembered, longest
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | bytes, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        cut = [chunks(text) for text in texts]
-        found = [list(map(self.known.get, text)) for text in cut]
-        new = {c for text, ids in zip(cut, found, strict=True) if None in ids
-               for c, known in zip(text, ids, strict=True) if known is None}
-        fresh = dict(zip(new, self.encode(list(new)), strict=True))
-        result = [b"".join(ids if None not in ids else [known or fresh.get(c, known) for c, known in zip(text, ids)])
-                  for text, ids in zip(cut, found, strict=True)]
+        cut = list(map(_keys, texts))
+        found = [list(map(self.known.get, keys)) for keys in cut]
+        # An empty chunk has no ids, so it counts as unknown here and is found again below.
+        partial = {i for i, ids in enumerate(found) if not all(ids)}
+        new = list({key for i in partial for key, ids in zip(cut[i], found[i], strict=True) if ids is None})
+        fresh = dict(zip(new, self.encode(list(map(_chunk, new))), strict=True))
+        for i in partial:
+            found[i] = [fresh[key] if ids is None else ids for key, ids in zip(cut[i], found[i], strict=True)]
         if len(self.known) + len(fresh) > self.remembered:
             self.known.clear()
-        self.known.update((c, ids) for c, ids in fresh.items() if len(c) <= self.longest)
-        return result
+        self.known.update((key, ids) for key, ids in fresh.items() if len(key) < self.longest)
+        return list(map(b"".join, found))
