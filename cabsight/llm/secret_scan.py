@@ -10,7 +10,7 @@ themselves: the values that the rules found, and the other words.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,25 +30,71 @@ LEAST_RATIO = 12.0
 SPAN = "array<struct<start: int, rank: int, stop: int, kind: string>>"
 
 
-def _spans(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
-    """Places of the pattern's leftmost non-overlapping matches, in code points.
+LOWEST = -(2**31) + 1
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column], start: int) -> Column:
+    """Running totals of an array of integers under ``merge``.
+
+    Arrays grow only within blocks of about the root of their number of values, as
+    each step copies what it adds to.
+    """
+    def merged(array):
+        return F.aggregate(array, F.lit(start), merge)
+
+    def totals(array):
+        step = F.ceil(F.sqrt(F.size(array))).cast("int")
+        cut = F.transform(F.sequence(F.lit(0), F.size(array) - 1, step), lambda at: F.slice(array, at + 1, step))
+        return _let(cut, lambda blocks: _let(F.transform(blocks, merged), lambda sums: F.flatten(F.transform(
+            blocks, lambda block, i: F.slice(F.aggregate(
+                block, F.array(merged(F.slice(sums, F.lit(1), i))),
+                lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x)))), 2, F.size(block))))))
+
+    return _let(values, lambda array: F.when(F.size(array) > 0, totals(array)).otherwise(array))
+
+
+def _spans(text: Column, pattern: str, group: int, kind: str, rank: int, wanted: Callable[[Column], Column]) -> Column:
+    """Places of the pattern's leftmost non-overlapping matches whose group is ``wanted``, in code points.
 
     The text before each match is matched too, so that lengths add up to places.
     """
     before = F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)(?:{pattern})"), F.lit(1))
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    found = F.aggregate(
-        F.arrays_zip(before.alias("before"), whole.alias("whole"), value.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["before"]) + F.length(x["whole"])).alias("at"),
-            F.when(F.length(x["value"]) < least, done["spans"]).otherwise(F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(x["before"])).alias("start"), F.lit(rank).alias("rank"),
-                (done["at"] + F.length(x["before"]) + F.length(x["whole"])).alias("stop"),
-                F.lit(kind).alias("kind"))))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+    matches = F.arrays_zip(before.alias("before"), whole.alias("whole"), value.alias("value"))
+
+    def placed(found):
+        stops = _running(F.transform(found, lambda x: F.length(x["before"]) + F.length(x["whole"])),
+                         lambda a, b: a + b, 0)
+        return F.array_compact(F.zip_with(found, stops, lambda x, stop: F.when(wanted(x["value"]), F.struct(
+            (stop - F.length(x["whole"])).alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"),
+            F.lit(kind).alias("kind")))))
+
+    return F.when(text.rlike(pattern), _let(matches, placed).cast(SPAN)).otherwise(F.array().cast(SPAN))
+
+
+def _without_overlaps(known: Column, random: Column) -> Column:
+    """All known spans, and the random ones that touch none of them, by start and kind."""
+    def by_rule(span):
+        return span["kind"] != RANDOM
+
+    def further(a, b):
+        return F.greatest(a, b)
+
+    def apart(spans):
+        # The furthest stop of the known spans up to each one, and the (negated) next start from there on.
+        reach = _running(F.transform(spans, lambda s: F.when(by_rule(s), s["stop"]).otherwise(LOWEST)), further, LOWEST)
+        ahead = F.transform(F.reverse(spans), lambda s: F.when(by_rule(s), -s["start"]).otherwise(LOWEST))
+        around = F.arrays_zip(reach.alias("reach"), F.reverse(_running(ahead, further, LOWEST)).alias("next"))
+        return F.array_compact(F.zip_with(spans, around, lambda s, near: F.when(
+            by_rule(s) | ((near["reach"] <= s["start"]) & (-near["next"] >= s["stop"])), s)))
+
+    return _let(F.array_sort(F.concat(known, random)), apart)
 
 
 def _pairs(string: Column) -> Column:
@@ -103,32 +149,18 @@ def find_secrets(df: DataFrame, ratios: list[float], text: str = "text", spans:
     whole = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     known = F.array_sort(F.flatten(F.array(*[
-        _spans(whole, pattern, group, least, kind, rank)
+        _spans(whole, pattern, group, kind, rank, lambda value, least=least: F.length(value) >= least)
         for rank, (kind, pattern, group, least) in enumerate(RULES)])))
+
+    def is_random(string):
+        return F.aggregate(_pairs(string), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= LEAST_RATIO
+
+    # Only the few texts with random strings are searched once more, for their places.
     strings = F.array_distinct(F.regexp_extract_all(whole, F.lit(STRING), F.lit(0)))
-    random = F.filter(strings, lambda s: F.aggregate(
-        _pairs(s), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= LEAST_RATIO)
-    found = df.withColumns({"_known": known, "_random": random})
-    # The few texts with random strings are searched once more, for just these.
-    added = F.flatten(F.transform("_random", lambda s: _places(whole, s)))
-    added = F.filter(added, lambda x: ~F.exists("_known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"])))
+    random = F.when(F.exists(strings, is_random), _spans(whole, STRING, 0, RANDOM, len(RULES), is_random))
+    found = df.withColumns({"_known": known, "_random": F.coalesce(random, F.array().cast(SPAN))})
     return found.withColumn(spans, F.when(F.size("_random") == 0, F.col("_known")).otherwise(
-        F.array_sort(F.concat("_known", added)))).drop("_known", "_random")
-
-
-def _places(text: Column, string: Column) -> Column:
-    """Spans of each occurrence of a string in a text."""
-    parts = F.split(text, F.concat(F.lit(r"\Q"), string, F.lit(r"\E")), -1)
-    size = F.length(string)
-    return F.aggregate(
-        F.slice(parts, 1, F.size(parts) - 1),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
-        lambda done, part: F.struct(
-            (done["at"] + F.length(part) + size).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(part)).alias("start"), F.lit(len(RULES)).alias("rank"),
-                (done["at"] + F.length(part) + size).alias("stop"), F.lit(RANDOM).alias("kind")))).alias("spans")),
-        lambda done: done["spans"])
+        _without_overlaps(F.col("_known"), F.col("_random")))).drop("_known", "_random")
 
 
 def written(spans: Column) -> Column:
