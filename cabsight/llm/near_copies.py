@@ -27,8 +27,10 @@ from cabsight.session import fresh_dir
 SHINGLE_WORDS = 5
 SALTS = 16  # tasks that may share the numbering of one bucket
 # Finds at least 99.96 % of pairs with a similarity of 0.75, and more above. Sets that share 3 of 4 shingles are the
-# hardest: the least and the greatest of few shingles are far from independent.
+# hardest: the least and the greatest of few shingles are far from independent. So sets of few shingles have further keys.
 BANDS, ROWS = 60, 6
+# Of two linked sets with no more shingles than this together, one is the other or lacks one shingle of it.
+FEW_SHINGLES = 7
 _ORDERS = BANDS * ROWS // 2
 _FACTORS = mix(np.arange(7, 7 + _ORDERS)) | np.uint64(1)
 _OFFSETS = mix(np.arange(5007, 5007 + _ORDERS))
@@ -63,6 +65,17 @@ def _band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def _few_shingle_keys(hashes: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that two linked sets of few shingles surely share, and the set that each belongs to.
+
+    They are the identity of the set and its identity without each one of its
+    shingles. ``sums`` holds the sum of each set's mixed hashes.
+    """
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    own, less = np.flatnonzero(sizes <= FEW_SHINGLES), np.flatnonzero((sizes[of] <= FEW_SHINGLES) & (sizes[of] > 3))
+    return mix(np.r_[sums[own], sums[of[less]] - mix(hashes[less])]), np.r_[own, of[less]]
+
+
 def _described(df: DataFrame, text: str) -> DataFrame:
     """Add the set's size, its 128-bit identity and its band keys."""
     def compute(batch):
@@ -70,14 +83,17 @@ def _described(df: DataFrame, text: str) -> DataFrame:
         filled = np.flatnonzero(counts)
         starts = (np.cumsum(counts) - counts)[filled]
         identity = np.zeros((2, len(counts)), np.uint64)
-        keys = np.zeros((0, BANDS), np.uint64)
+        keys, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         if len(filled):
             identity[0][filled] = np.add.reduceat(mix(hashes), starts)
             identity[1][filled] = np.add.reduceat(mix(hashes ^ _OFFSETS[0]), starts)
-            keys = _band_keys(hashes, starts)
-        ends = np.cumsum(np.r_[0, (counts > 0) * BANDS]).astype(np.int32)
+            few, of = _few_shingle_keys(hashes, counts[filled], identity[0][filled])
+            keys = np.r_[_band_keys(hashes, starts).ravel(), few]
+            rows = filled[np.r_[np.repeat(np.arange(len(filled)), BANDS), of]]
+        keys = keys[np.argsort(rows, kind="stable")]
+        ends = np.cumsum(np.r_[0, np.bincount(rows, minlength=len(counts))]).astype(np.int32)
         return [pa.array(counts.astype(np.int64)), *map(pa.array, identity.view(np.int64)),
-                pa.ListArray.from_arrays(ends, keys.ravel().view(np.int64))]
+                pa.ListArray.from_arrays(ends, keys.view(np.int64))]
 
     return add_columns(df, "n_shingles long, set_a long, set_b long, bands array<long>", compute).drop(text)
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cabsight.llm import near_copies, repeats
 
@@ -84,6 +85,18 @@ def test_short_near_copies_share_a_band():
     assert missed <= 0.0004 * pairs * rounds
 
 
+def test_linked_texts_of_few_words_always_meet(spark):
+    def words(i, n):
+        return " ".join(f"w{i}x{j}" for j in range(n))
+
+    # Texts of 8 to 11 words have 4 to 7 shingles; without the last word, one less.
+    rows = [(i, words(i, n)) for i, n in enumerate([8, 9, 10, 11] * 500)]
+    table = spark.createDataFrame(rows + [(i + 10_000, t.rpartition(" ")[0]) for i, t in rows], "doc_id long, text string")
+    few = near_copies._described(table, "text").selectExpr("doc_id % 10000 AS pair", f"slice(bands, {near_copies.BANDS + 1}, 8) AS few")
+    met = few.groupBy("pair").agg(F.min("few").alias("a"), F.max("few").alias("b")).where("arrays_overlap(a, b)")
+    assert met.count() == len(rows)
+
+
 def test_odd_and_empty_tables(spark):
     table = spark.createDataFrame([(1, "a b c d e f", 1)] * 3 + [(None, "a b c d e f", 2), (None, None, None)], SCHEMA)
     rows = near_copies.near_copies(table).collect()
