@@ -39,6 +39,13 @@ _ASIDE = frozenset("nav footer aside form dialog button".split())
 _NAMES = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
           r"promo\w*|related|share|sidebar|social|sponsor\w*|subscribe)")
 _NAMED = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z]){_NAMES}(?![a-z])", re.I)
+# Names that also describe content, as in related-work. In compounds they count only beside words for parts of a page.
+_AMBIGUOUS = frozenset("banner comment comments menu notice related share social".split())
+_PAGE_PARTS = frozenset(
+    "area articles bar block box buttons container content cookie footer header icons inner item items left links list "
+    "main media mobile more news page panel posts reading right section side site stories tools top widget wrapper".split())
+_VALUE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ADVERT = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>]*?(?<![a-z-])(?:ads?|advert\w*|sponsor\w*)(?![a-z])", re.I)
 # Sections that may hold articles of their own. Names like has-sidebar or no-comments describe a layout instead.
 _SECTIONS = frozenset("nav footer aside".split())
 _SECTION = re.compile(
@@ -60,6 +67,21 @@ class _Element(NamedTuple):
     asides: tuple[int, ...] = ()  # numbers of the elements around it, itself included, that are named as no main text
 
 
+def _is_named(attributes: str, main: bool) -> bool:
+    """Whether a tag's class, id or role names no main text; inside an article, names of content are told apart."""
+    if not _NAMED.search(attributes):
+        return False
+    if not main:
+        return True
+    for word in " ".join(a or b or c for a, b, c in _VALUE.findall(attributes)).lower().split():
+        parts = re.split("[-_]+", word)
+        names = {part for part in parts if re.fullmatch(_NAMES, part)}
+        others = {part for part in parts if not part.isdigit()} - names - _PAGE_PARTS
+        if names and not (others and names <= _AMBIGUOUS):
+            return True
+    return False
+
+
 def _wrappers(holders: dict[int, _Element], found: list[tuple[str, _Element]]) -> set[int]:
     """Elements named as no main text that hold the page's main element or its longest article."""
     if not any(e.asides for e in holders.values()):
@@ -81,6 +103,7 @@ def blocks_of(html: str) -> list[Block]:
     holders: dict[int, _Element] = {}  # main elements and outermost articles
 
     advert = False  # a paragraph that markup names as no main text; it ends with the next block
+    inline, unclosed = "", 0  # an advert inside a block, and how many elements of its name are open; it ends with the block
 
     def close():
         words = unescape("".join(text)).split()
@@ -90,13 +113,19 @@ def blocks_of(html: str) -> list[Block]:
 
     at = 0
     for number, part in enumerate(_PART.finditer(html), 1):
-        text.append(html[at:part.start()])
+        if not unclosed:
+            text.append(html[at:part.start()])
         at = part.end()
         name = (part[3] or "").lower()
         if not name or name in _INLINE:
+            if unclosed and name == inline:
+                unclosed += -1 if part[2] else 1
+            elif name and not unclosed and not part[2] and _ADVERT.search(part[4]):
+                inline, unclosed = name, 1
             continue
         close()
-        advert = name == "p" and not part[2] and bool(_NAMED.search(part[4]))
+        unclosed = 0
+        advert = name == "p" and not part[2] and _is_named(part[4], open_[-1].main)
         if name not in _NESTED:
             continue
         if part[2]:
@@ -107,7 +136,7 @@ def blocks_of(html: str) -> list[Block]:
             del open_[DEEPEST:]
             _, main, article, section, asides = open_[-1]
             main = main or name in _MAIN
-            named = name not in _MAIN and bool(_NAMED.search(part[4]))
+            named = name not in _MAIN and _is_named(part[4], main)
             if named or name in _ASIDE or (name == "header" and not main):
                 asides += (number,)
                 section = section or name in _SECTIONS or (named and bool(_SECTION.search(part[4])))
@@ -115,7 +144,8 @@ def blocks_of(html: str) -> list[Block]:
             open_.append(_Element(name, main, number if outermost else article, section, asides))
             if outermost or name == "main":
                 holders[number] = open_[-1]
-    text.append(html[at:])
+    if not unclosed:
+        text.append(html[at:])
     close()
     wrappers = _wrappers(holders, found)
     return [Block(text, e.main, not wrappers.issuperset(e.asides)) for text, e in found]

@@ -109,3 +109,16 @@ def test_broken_and_named_markup():
     assert text("<p>one</p><div><button>press</div><p>two</p>") == "one two"
     assert text("<p>one <button class=x>press</button> two</p><p class='advert'>buy</p><p class=lead>three</p>") == "one two three"
     assert text("""<p title="a > b" data-x='<i>'>kept</p> 1 < 2""") == "kept 1 < 2"
+
+
+def test_names_of_content_inside_an_article():
+    def text(html):
+        return " ".join(b.text for b in html_text.blocks_of(f"<article>{html}</article>") if not b.aside)
+
+    for name in ("related-work", "menu-of-the-day", "share_prices", "notice-to-mariners"):
+        assert text(f"<section id='{name}'>kept</section><p class={name}>too</p>") == "kept too"
+    for name in ("related", "related-posts", "share-buttons", "ad-slot-3", "newsletter-signup", "lead cookie-notice"):
+        assert text(f"<div class='{name}'>gone</div><p>kept</p>") == "kept"
+    assert text("<p>one <span class='ad'>buy <span>now</span></span> two<p>three <b class=advert>buy<p>four") == (
+        "one two three four")
+    assert text("<p>see <span class='comment'># code</span>") == "see # code"
