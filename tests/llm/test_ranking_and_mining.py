@@ -75,15 +75,25 @@ def test_residue_products_are_exact():
         assert (hard_negatives.residue_products(a, b, bound) == a @ b.T).all()
 
 
+def test_residue_products_at_the_edge_of_64_bits():
+    most, exact = 2**63 - 1, [2**63 - 2, 2 - 2**63, 2**63 - 1, 2**63, -2**63, 3 * 2**62, 2**90, -2**90, 0, 7]
+    # A product x is made of its upper and lower parts: (x >> 40) * 2**40 + (x % 2**40) * 1
+    b = np.array([[x >> 40, x % 2**40] for x in exact], np.float64)
+    found = hard_negatives.residue_products(np.array([[2.0**40, 1.0]]), b, 2**92)
+    assert found.tolist() == [[max(-most, min(most, x)) for x in exact]]
+
+
 def _mined(rows, positives, negatives):
-    """Plain version of the mining rules over (key, vector, label)."""
-    whole = [(k, np.floor(np.array(v, np.float64) * 256).astype(int), y) for k, v, y in rows]
+    """Plain version of the mining rules over (key, vector, label), for scores of 64 bits."""
+    whole = [(k, [math.floor(float(x) * 256) for x in v], y) for k, v, y in rows]
     found = []
     for key, vector, label in whole:
         if key % 4:
             continue
-        scored = sorted((-int(vector @ v), k, y) for k, v, y in whole if k != key)
+        scored = sorted((-sum(map(int.__mul__, vector, v)), k, y) for k, v, y in whole if k != key)
         for score, positive, _ in [x for x in scored if x[2] == label][:positives]:
+            if abs(score) >= 2**63 - 1:
+                continue
             band = [(k, -s) for s, k, y in scored if y != label and 50 * -score <= 100 * -s <= 95 * -score]
             found += [(key, positive, i + 1, k, -score, s) for i, (k, s) in enumerate(band[:negatives])]
     return sorted(found)
@@ -95,8 +105,9 @@ def test_hard_negatives_equal_comparing_all_rows(spark, monkeypatch, tile):
     random = np.random.default_rng(5)
     rows = [(i, random.normal(size=6).round(1).tolist(), int(random.integers(3))) for i in range(120)]
     rows += [(200 + i, rows[8][1], i % 3) for i in range(12)] + [(300, [0.0] * 6, 1), (304, [0.0] * 6, 0)]
-    odd = [(400, None, 1), (404, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1), (408, [float("nan")] * 6, 1), (412, [1.0], 1),
-           (416, [1.0] * 6, None), (420, [1e30] * 6, 1), (424, [], 1)]
+    rows += [(412, [1.0], 1), (420, [1e30] * 6, 1), (424, [], 1)]
+    odd = [(400, None, 1), (404, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1), (408, [float("nan")] * 6, 1),
+           (416, [1.0] * 6, None)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").withColumn("row", F.lit(0))
     found = hard_negatives.mine(table, F.col("vec_id") % 4 == 0, positives=4, negatives=2)
     rounded = [(k, np.array(v, np.float32), y) for k, v, y in rows]
@@ -104,6 +115,28 @@ def test_hard_negatives_equal_comparing_all_rows(spark, monkeypatch, tile):
     assert hard_negatives.mine(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_hard_negatives_of_vectors_of_any_length(spark, kind):
+    random = np.random.default_rng(6)
+    rows = [(i, (random.normal(size=5 + i % 3) * 10.0 ** (2 * (i % 5))).astype(np.float32).tolist(), int(random.integers(3)))
+            for i in range(150)]
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, label int")
+    found = sorted(map(tuple, hard_negatives.mine(table, F.col("vec_id") % 4 == 0).collect()))
+    assert found == _mined(rows, 5, 3) and max(r[4] for r in found) > 2**50
+
+
+def test_hard_negatives_come_from_the_rows_of_all_tasks(spark):
+    random = np.random.default_rng(7)
+    rows = [(i, random.normal(size=6).astype(np.float32).tolist(), int(random.integers(3))) for i in range(150)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with large tables
+    try:
+        found = hard_negatives.mine(table, F.col("vec_id") % 4 == 0).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, found)) == _mined(rows, 5, 3)
+
+
 def test_label_model_outvotes_a_slip_and_a_useless_voter():
     random = np.random.default_rng(0)
     truth = random.random(3000) < 0.3
